@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bazaarlens.session import ensure_checkpoint_dir
 from bazaarlens.sources.tables import MarketTables
 
 BUCKET = "_bucket"
@@ -91,6 +92,7 @@ def merge_latest(spark: SparkSession, incoming: DataFrame, target_path: str, key
     already in the target or arrives now, so the merge is idempotent and a
     subset of earlier input changes nothing.
     """
+    ensure_checkpoint_dir(spark)
     cols = [f.name for f in schema.fields]
     incoming = _bucketed(incoming.select(*cols), key, buckets)
     if _target_exists(spark, target_path):

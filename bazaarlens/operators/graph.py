@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bazaarlens.functions.expr import normalize_text
+from bazaarlens.session import ensure_checkpoint_dir
 
 
 def _canonical(edges: DataFrame) -> DataFrame:
@@ -48,6 +49,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
 
     ``edges`` has columns src and dst of one comparable type.
     """
+    ensure_checkpoint_dir(edges.sparkSession)
     current = _canonical(edges).checkpoint()
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current)).checkpoint()

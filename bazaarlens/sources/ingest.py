@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaarlens.sources.schema import LOAD_ORDER, TABLE_COLUMNS, key_of, schema_of
+from bazaarlens.session import ensure_checkpoint_dir
 from bazaarlens.sources.tables import MarketTables
 
 
@@ -47,6 +48,7 @@ def ingest_marketplace_tables(spark: SparkSession, tables: MarketTables,
     table holding each rejected distinct row as JSON with its table, key,
     reasons and number of copies read.
     """
+    ensure_checkpoint_dir(spark)
     out = out_dir.rstrip("/")
     quarantine = []
     counts = []
