@@ -256,11 +256,10 @@ def side_by_side(one_row: DataFrame, other_row: DataFrame) -> DataFrame:
 def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a one-row aggregate to every row of ``df``.
 
-    The one-row side is broadcast; its size is one row by construction.
+    Each column becomes a scalar subquery, computed once and used as a
+    constant, so no join is planned.
     """
-    return (df.withColumn("_one", F.lit(1))
-            .join(F.broadcast(one_row.withColumn("_one", F.lit(1))), "_one")
-            .drop("_one"))
+    return df.withColumns({c: one_row.select(c).scalar() for c in one_row.columns})
 
 
 # --- histogram and correlation ------------------------------------------------
