@@ -378,10 +378,7 @@ def approx_price_quantiles(spark, tables_dir):
 
 
 def approx_distinct_users_daily(spark, tables_dir):
-    ev = _t(spark, tables_dir).clickstream_events
-    return ev.groupBy(F.to_date("timestamp").alias("day")).agg(
-        F.count_distinct("event_id").alias("events"),
-        F.approx_count_distinct("user_id", 0.01).alias("users"))
+    return stats.daily_events_and_users(_t(spark, tables_dir).clickstream_events)
 
 
 # --- streams ------------------------------------------------------------------------

@@ -314,8 +314,22 @@ def approx_quantiles(df: DataFrame, keys: list[str], value: str,
     return agg.select(*keys, "n", *[F.col("_q")[i].alias(k) for i, k in enumerate(names)])
 
 
+def daily_events_and_users(events: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Per calendar day: exact distinct event_ids and approximate distinct users.
+
+    The two counts are separate day-grain aggregations joined on the day: a
+    distinct count next to a HyperLogLog in one aggregation would make Spark
+    keep a sketch buffer for every (day, event_id) group.
+    """
+    day = F.to_date("timestamp").alias("day")
+    exact = events.select(day, "event_id").distinct().groupBy("day").agg(
+        F.count(F.lit(1)).alias("events"))
+    approx = events.groupBy(day).agg(F.approx_count_distinct("user_id", rsd).alias("users"))
+    return exact.join(approx, "day").select("day", "events", "users")
+
+
 __all__ = [
     "exact_percentile", "exact_median", "summary_with_median", "two_proportion_ztest",
     "bootstrap_mean_diff", "bootstrap_interval", "histogram", "correlation",
-    "approx_quantiles", "side_by_side", "with_scalars",
+    "approx_quantiles", "daily_events_and_users", "side_by_side", "with_scalars",
 ]
