@@ -13,6 +13,7 @@ id), never as all pairs within a group.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +33,9 @@ def _large_star(edges: DataFrame) -> DataFrame:
     smallest = edges.groupBy(F.col("hi").alias("u")).agg(F.min("lo").alias("m"))
     out = edges.join(smallest, edges.lo == smallest.u, "left").select(
         F.col("hi").alias("src"), F.coalesce(F.least("m", "lo"), F.col("lo")).alias("dst"))
-    return _canonical(out)
+    # Repeated edges are harmless to the small-star step, which removes them.
+    return out.select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo")) \
+        .where(F.col("hi") != F.col("lo"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -44,21 +47,33 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _canonical(out)
 
 
+def _materialize(edges: DataFrame) -> DataFrame:
+    """Persist, then checkpoint: the round is computed once and its lineage cut."""
+    edges.persist(StorageLevel.MEMORY_AND_DISK)
+    return edges.checkpoint()
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """(node, component) for every node on an edge; component is the smallest node id.
 
     ``edges`` has columns src and dst of one comparable type.
     """
     ensure_checkpoint_dir(edges.sparkSession)
-    current = _canonical(edges).checkpoint()
+    staged = _canonical(edges)
+    current = _materialize(staged)
+    staged.unpersist()
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
+        staged = _small_star(_large_star(current))
+        nxt = _materialize(staged)
+        staged.unpersist()
+        current.unpersist()
+        current = nxt
         # Converged when the edges form stars: no edge's lower end is the upper
         # end of another edge, and every upper end has a single lower end.
         chained = nxt.join(nxt.select(F.col("hi").alias("lo")).distinct(), "lo", "left_semi")
         forked = nxt.groupBy("hi").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-        current = nxt
-        if chained.limit(1).count() == 0 and forked.limit(1).count() == 0:
+        pending = chained.select(F.lit(1).alias("x")).unionByName(forked.select(F.lit(1).alias("x")))
+        if pending.limit(1).count() == 0:
             break
     else:
         raise RuntimeError("connected components did not converge")
@@ -83,16 +98,18 @@ def star_edges(df: DataFrame, node: str, group_key: str) -> DataFrame:
 
 def duplicate_groups_connected(listings: DataFrame, min_description_chars: int = 20) -> DataFrame:
     """Listings linked, directly or through others, by equal normalised title or description."""
+    # Both keys are normalised once; each star needs them twice (group minimum
+    # and join back), so the projection is kept until the components are built.
+    desc = normalize_text("description")
     normed = listings.select(
         "listing_id", normalize_text("title").alias("title_norm"),
-        normalize_text("description").alias("description_norm"))
-    by_description = normed.withColumn(
-        "description_norm",
-        F.when(F.char_length("description_norm") >= min_description_chars,
-               F.col("description_norm")))
+        F.when(F.char_length(desc) >= min_description_chars, desc).alias("description_norm")
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     edges = star_edges(normed, "listing_id", "title_norm").unionByName(
-        star_edges(by_description, "listing_id", "description_norm"))
-    return with_sizes(connected_components(edges), "listing_id", "group_id", "group_size")
+        star_edges(normed, "listing_id", "description_norm"))
+    components = connected_components(edges)
+    normed.unpersist()
+    return with_sizes(components, "listing_id", "group_id", "group_size")
 
 
 def trade_graph_components(bookings: DataFrame, listings: DataFrame) -> DataFrame:

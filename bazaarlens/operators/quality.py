@@ -28,9 +28,10 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def join_fanout_check(t: MarketTables) -> DataFrame:
+def join_fanout_check(t: MarketTables, fact: DataFrame | None = None) -> DataFrame:
     """Listings before and after building the listing fact, and how many fanned out."""
-    per_listing = listing_deal_fact(t).groupBy("listing_id").agg(F.count(F.lit(1)).alias("n"))
+    fact = fact if fact is not None else listing_deal_fact(t)
+    per_listing = fact.groupBy("listing_id").agg(F.count(F.lit(1)).alias("n"))
     fact = per_listing.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("fact_rows"),
                            count_if(F.col("n") > 1).alias("fanned_listings"))
     base = t.listings.agg(F.count(F.lit(1)).alias("listings"))

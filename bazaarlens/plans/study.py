@@ -9,6 +9,7 @@ result set with the number of rows written, read back from the files.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,7 +52,7 @@ def study_results(t: MarketTables, fact: DataFrame) -> dict[str, Callable[[], Da
 
     return {
         "listing_deal_fact": lambda: fact,
-        "join_fanout_check": lambda: quality.join_fanout_check(t),
+        "join_fanout_check": lambda: quality.join_fanout_check(t, fact),
         "user_journey": journey,
         "registration_audit": lambda: quality.registration_audit(t.users, t.clickstream_events),
         "onboarding_funnel": lambda: funnels.onboarding_funnel(journey()),
@@ -84,15 +85,25 @@ def onboarding_ztest(journey: DataFrame, a: str = "UA", b: str = "PL") -> DataFr
     return stats.two_proportion_ztest(counts, "country", "n", "x", a, b)
 
 
-def marketplace_study_run(spark: SparkSession, t: MarketTables, output_dir: str) -> DataFrame:
-    """Write every result set of the study under ``output_dir``; return their row counts."""
+def marketplace_study_run(spark: SparkSession, t: MarketTables, output_dir: str,
+                          concurrent_jobs: int = 4) -> DataFrame:
+    """Write every result set of the study under ``output_dir``; return their row counts.
+
+    Result sets are independent Spark jobs, submitted from ``concurrent_jobs``
+    threads so that small jobs share the executors instead of queueing.
+    """
     out = output_dir.rstrip("/")
     facts.listing_deal_fact(t).write.mode("overwrite").parquet(f"{out}/listing_deal_fact")
     fact = spark.read.parquet(f"{out}/listing_deal_fact")
     results = study_results(t, fact)
-    for name, build in results.items():
-        if name != "listing_deal_fact":
-            build().write.mode("overwrite").parquet(f"{out}/{name}")
+
+    def write(name: str) -> None:
+        results[name]().write.mode("overwrite").parquet(f"{out}/{name}")
+
+    pending = [n for n in results if n != "listing_deal_fact"]
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_jobs)) as pool:
+        for done in [pool.submit(write, n) for n in pending]:
+            done.result()
     counts = [spark.read.parquet(f"{out}/{name}").agg(F.count(F.lit(1)).alias("row_count"))
               .select(F.lit(name).alias("result_name"), "row_count") for name in results]
     return reduce(DataFrame.unionByName, counts)
