@@ -148,16 +148,22 @@ DEMAND_STEPS = ["all_listings", "active", "active_with_views", "bookings",
 
 
 def demand_funnel(t: MarketTables) -> DataFrame:
-    """Six independently counted steps from all listings to deals, with percentages."""
-    listings = t.listings.agg(
-        F.count_distinct("listing_id").alias("all_listings"),
-        F.count_distinct(F.when(F.col("status") == "active", F.col("listing_id"))).alias("active"),
-        F.count_distinct(F.when((F.col("status") == "active") & (F.col("view_count") > 0),
-                                F.col("listing_id"))).alias("active_with_views"))
-    bookings = t.view_bookings.agg(
-        F.count_distinct("booking_id").alias("bookings"),
-        F.count_distinct(F.when(F.col("status") == "confirmed", F.col("booking_id"))).alias(
-            "confirmed_bookings"))
+    """Six independently counted steps from all listings to deals, with percentages.
+
+    Each table is reduced to one row per distinct key with its step flags
+    (one shuffle of keys), then counted; several conditional distinct counts
+    in one aggregation would instead expand every row once per count.
+    """
+    per_listing = t.listings.groupBy("listing_id").agg(
+        F.max(F.col("status") == "active").alias("a"),
+        F.max((F.col("status") == "active") & (F.col("view_count") > 0)).alias("v"))
+    listings = per_listing.agg(
+        F.count(F.lit(1)).alias("all_listings"), count_if(F.col("a")).alias("active"),
+        count_if(F.col("v")).alias("active_with_views"))
+    per_booking = t.view_bookings.groupBy("booking_id").agg(
+        F.max(F.col("status") == "confirmed").alias("c"))
+    bookings = per_booking.agg(F.count(F.lit(1)).alias("bookings"),
+                               count_if(F.col("c")).alias("confirmed_bookings"))
     deals = t.deals.agg(F.count_distinct("deal_id").alias("deals"))
     counts = side_by_side(side_by_side(listings, bookings), deals)
     rows = counts.select(F.inline(F.array(*[

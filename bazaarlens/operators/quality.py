@@ -87,19 +87,24 @@ def event_types(events: DataFrame) -> DataFrame:
 
 
 def primary_key_check(t: MarketTables) -> DataFrame:
-    """Null or repeated first-column keys per table, and whether the repeats are identical."""
+    """Null or repeated first-column keys per table, and whether the repeats are identical.
+
+    Repeated keys are found from the keys alone (a partial count per key);
+    only rows of those keys are then grouped by every column.
+    """
     frames = []
     for table in TABLE_COLUMNS:
         df = t[table]
         key = key_of(table)
-        distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_c"))
-        per_key = distinct_rows.groupBy(F.col(key).alias("key_value")).agg(
-            F.sum("_c").cast("bigint").alias("occurrences"),
+        counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("occurrences"))
+        problems = counts.where((F.col("occurrences") > 1) | F.col(key).isNull())
+        rows = df.join(problems.select(key), df[key].eqNullSafe(problems[key]), "left_semi")
+        variants = rows.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_c")).groupBy(key).agg(
             F.count(F.lit(1)).alias("_variants"))
-        frames.append(per_key.where((F.col("occurrences") > 1) | F.col("key_value").isNull())
-                      .select(F.lit(table).alias("table_name"),
-                              F.col("key_value").cast("bigint"), "occurrences",
-                              (F.col("_variants") == 1).alias("identical")))
+        checked = problems.join(variants, problems[key].eqNullSafe(variants[key]), "left")
+        frames.append(checked.select(F.lit(table).alias("table_name"),
+                                     problems[key].cast("bigint").alias("key_value"),
+                                     "occurrences", (F.col("_variants") == 1).alias("identical")))
     return union_all(frames)
 
 
