@@ -128,6 +128,14 @@ def seller_scorecard(spark, tables_dir):
     return segments.seller_scorecard(_t(spark, tables_dir))
 
 
+def buyer_repeat_rate(spark, tables_dir):
+    return segments.buyer_repeat_rate(_t(spark, tables_dir))
+
+
+def promotion_uplift_by_category(spark, tables_dir):
+    return segments.promotion_uplift_by_category(_t(spark, tables_dir))
+
+
 # --- ingest, facts and state ----------------------------------------------------------
 
 def ingest_marketplace_tables(spark, tables_dir):
@@ -208,6 +216,10 @@ def segment_spread(spark, tables_dir):
     return liquidity.city_spread(_t(spark, tables_dir))
 
 
+def weekly_listing_liquidity(spark, tables_dir):
+    return liquidity.weekly_listing_liquidity(_t(spark, tables_dir))
+
+
 def trade_graph_components(spark, tables_dir):
     t = _t(spark, tables_dir)
     return graph.trade_graph_components(t.view_bookings, t.listings)

@@ -120,3 +120,17 @@ def city_spread(t: MarketTables) -> DataFrame:
         F.col("worst_id").alias("worst_city_id"), F.col("worst_name").alias("worst_city"),
         F.col("worst_metric").alias("worst_liquidity_pct"),
         F.col("gap").alias("gap_pct_points"), "ratio")
+
+
+def weekly_listing_liquidity(t: MarketTables) -> DataFrame:
+    """Per week of listing creation (weeks start on Monday): listings, deals and liquidity."""
+    stats = bookings_by_listing(t.view_bookings, t.deals).select("listing_id", "deals")
+    rows = t.listings.select(
+        "listing_id", F.to_date(F.date_trunc("week", "created_at")).alias("week")).join(
+        stats, "listing_id", "left")
+    agg = rows.groupBy("week").agg(
+        F.count(F.lit(1)).alias("listings"),
+        count_if(F.col("deals") > 0).alias("listings_with_deal"),
+        F.coalesce(F.sum("deals"), F.lit(0)).cast("bigint").alias("deals"))
+    return agg.select("week", "listings", "listings_with_deal", "deals",
+                      pct("deals", "listings").alias("liquidity_pct"))

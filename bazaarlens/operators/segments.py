@@ -232,3 +232,50 @@ def seller_scorecard(t: MarketTables) -> DataFrame:
         F.coalesce(F.sum("complaints"), F.lit(0)).cast("bigint").alias("complaints"),
         F.coalesce(F.sum("open_complaints"), F.lit(0)).cast("bigint").alias("open_complaints"),
         count_if(F.col("is_copy")).alias("copies"))
+
+
+def buyer_repeat_rate(t: MarketTables, window_days: int = 30) -> DataFrame:
+    """Per buyer country: buyers, and those booking again within ``window_days`` of their first.
+
+    Bookings with a time count; the first is the earliest (booked_at,
+    booking_id). A buyer repeats when another booking falls at most
+    ``window_days`` after the first. The first booking per buyer is a partial
+    ``min`` joined back, so a very active buyer never sits whole in one task.
+    """
+    timed = t.view_bookings.where(F.col("booked_at").isNotNull()).select(
+        "booking_id", "buyer_id", "booked_at")
+    first = timed.groupBy("buyer_id").agg(F.min(F.struct("booked_at", "booking_id")).alias("f"))
+    later = timed.join(first, "buyer_id").where(
+        (F.col("booking_id") != F.col("f.booking_id"))
+        & (F.col("booked_at") <= F.col("f.booked_at") + F.make_dt_interval(F.lit(window_days))))
+    repeaters = later.select("buyer_id").distinct().withColumn("_repeat", F.lit(1))
+    buyers = (first.select("buyer_id")
+              .join(t.users.select(F.col("user_id").alias("buyer_id"), "country"), "buyer_id")
+              .join(repeaters, "buyer_id", "left"))
+    agg = buyers.groupBy("country").agg(F.count(F.lit(1)).alias("buyers"),
+                                        F.count("_repeat").alias("repeat_buyers"))
+    return agg.select("country", "buyers", "repeat_buyers",
+                      pct("repeat_buyers", "buyers").alias("repeat_pct"))
+
+
+def promotion_uplift_by_category(t: MarketTables) -> DataFrame:
+    """Per category: booked share of paid-promoted against unpromoted listings, and the gap."""
+    paid = (t.listing_promotions.where(F.col("amount_paid").isNotNull())
+            .select("listing_id").distinct().withColumn("_paid", F.lit(True)))
+    booked = t.view_bookings.select("listing_id").distinct().withColumn("_booked", F.lit(True))
+    rows = (t.listings.select("listing_id", "category_id")
+            .join(t.categories.select("category_id", "category_name"), "category_id")
+            .join(paid, "listing_id", "left").join(booked, "listing_id", "left"))
+    is_paid = F.col("_paid").isNotNull()
+    is_booked = F.col("_booked").isNotNull()
+    agg = rows.groupBy("category_name").agg(
+        count_if(is_paid).alias("promoted"), count_if(is_paid & is_booked).alias("promoted_booked"),
+        count_if(~is_paid).alias("unpromoted"),
+        count_if(~is_paid & is_booked).alias("unpromoted_booked"))
+    p = pct("promoted_booked", "promoted")
+    u = pct("unpromoted_booked", "unpromoted")
+    raw_gap = (F.try_divide(F.col("promoted_booked") * 100.0, F.col("promoted"))
+               - F.try_divide(F.col("unpromoted_booked") * 100.0, F.col("unpromoted")))
+    return agg.select("category_name", "promoted", "promoted_booked", p.alias("promoted_booked_pct"),
+                      "unpromoted", "unpromoted_booked", u.alias("unpromoted_booked_pct"),
+                      round_half_even(raw_gap, 2).alias("uplift_pct_points"))

@@ -23,7 +23,8 @@ LAZY = [
     "deals_on_cancelled", "event_types", "primary_key_check", "foreign_key_check",
     "column_constraint_check", "tracking_coverage", "tracking_gaps", "consistency_audit",
     "deal_amount_histogram", "deal_price_correlation", "approx_price_quantiles",
-    "approx_distinct_users_daily",
+    "approx_distinct_users_daily", "buyer_repeat_rate", "promotion_uplift_by_category",
+    "weekly_listing_liquidity",
 ]
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "CartesianProduct",
              "BroadcastNestedLoopJoin"]
