@@ -25,17 +25,22 @@ PROBLEM_NAMES = {"is_copy": "copy", "is_inactive": "inactive", "no_views": "no_v
                  "open_complaint": "open_complaint", "is_stale": "stale"}
 
 
-def duplicate_copies(listings: DataFrame) -> DataFrame:
-    """Per listing: normalised title, whether it repeats an earlier listing, and the kept one."""
-    normed = listings.select("listing_id", "created_at",
-                             normalize_text("title").alias("title_norm"))
+def mark_copies(listings: DataFrame) -> DataFrame:
+    """``listings`` (any columns, with listing_id, created_at, title) plus title_norm,
+    is_copy and kept_listing_id, without joining back on listing_id."""
+    normed = listings.withColumn("title_norm", normalize_text("title"))
     kept = normed.where(F.col("title_norm").isNotNull()).groupBy("title_norm").agg(
         F.min(F.struct("created_at", "listing_id")).alias("_kept"))
     out = normed.join(kept, "title_norm", "left")
     kept_id = F.coalesce(F.col("_kept.listing_id"), F.col("listing_id"))
-    return out.select("listing_id", "title_norm",
-                      (kept_id != F.col("listing_id")).alias("is_copy"),
-                      kept_id.alias("kept_listing_id"))
+    return out.withColumn("is_copy", kept_id != F.col("listing_id")).withColumn(
+        "kept_listing_id", kept_id).drop("_kept")
+
+
+def duplicate_copies(listings: DataFrame) -> DataFrame:
+    """Per listing: normalised title, whether it repeats an earlier listing, and the kept one."""
+    return mark_copies(listings.select("listing_id", "created_at", "title")).select(
+        "listing_id", "title_norm", "is_copy", "kept_listing_id")
 
 
 def duplicate_clusters(listings: DataFrame) -> DataFrame:
@@ -61,14 +66,14 @@ def _stale_condition(stale_days: int) -> F.Column:
 
 def catalog_score(t: MarketTables, stale_days: int = 14) -> DataFrame:
     """Five problem flags per listing and the score left after their penalties."""
-    listings = t.listings.select("listing_id", "title", "created_at", "status", "view_count")
-    copies = duplicate_copies(listings).select("listing_id", "is_copy")
+    listings = mark_copies(
+        t.listings.select("listing_id", "title", "created_at", "status", "view_count"))
     booked = t.view_bookings.select("listing_id").distinct().withColumn("_booked", F.lit(1))
     complaints = complaints_by_listing(t.listing_moderation_logs).select(
         "listing_id", "open_complaints")
     rows = with_scalars(
-        listings.join(copies, "listing_id").join(booked, "listing_id", "left")
-        .join(complaints, "listing_id", "left"), _as_of(t.listings))
+        listings.join(booked, "listing_id", "left").join(complaints, "listing_id", "left"),
+        _as_of(t.listings))
     flags = rows.select(
         "listing_id",
         F.coalesce("is_copy", F.lit(False)).alias("is_copy"),

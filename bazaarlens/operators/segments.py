@@ -214,15 +214,14 @@ def buyer_activity(t: MarketTables) -> DataFrame:
 
 def seller_scorecard(t: MarketTables) -> DataFrame:
     """Per seller: catalog size and health, bookings, deals, GMV, complaints and copies."""
-    from bazaarlens.operators.catalog import duplicate_copies
+    from bazaarlens.operators.catalog import mark_copies
     from bazaarlens.operators.facts import complaints_by_listing
 
     stats = bookings_by_listing(t.view_bookings, t.deals)
-    copies = duplicate_copies(t.listings).select("listing_id", "is_copy")
-    rows = (t.listings.select("listing_id", "seller_id", "status")
-            .join(stats, "listing_id", "left")
-            .join(complaints_by_listing(t.listing_moderation_logs), "listing_id", "left")
-            .join(copies, "listing_id", "left"))
+    listings = mark_copies(
+        t.listings.select("listing_id", "seller_id", "status", "created_at", "title"))
+    rows = (listings.join(stats, "listing_id", "left")
+            .join(complaints_by_listing(t.listing_moderation_logs), "listing_id", "left"))
     return rows.groupBy("seller_id").agg(
         F.count(F.lit(1)).alias("listings"),
         count_if(F.col("status") == "active").alias("active_listings"),
