@@ -139,7 +139,7 @@ _SUMS_SCHEMA = T.StructType([
 
 def bootstrap_mean_diff(df: DataFrame, key: str, group: str, value: str, a: str, b: str,
                         replicates: int = 10000, seed: int = 42,
-                        bucket_rows: int = 4096, block_replicates: int = 500) -> DataFrame:
+                        bucket_rows: int = 4096, counts_per_task: int = 5_000_000) -> DataFrame:
     """Bootstrap replicates of mean(value | a) - mean(value | b).
 
     Each replicate draws n_a values of group ``a`` and n_b of group ``b``
@@ -157,13 +157,16 @@ def bootstrap_mean_diff(df: DataFrame, key: str, group: str, value: str, a: str,
     sizes = vals.groupBy("grp").agg(F.count(F.lit(1)).alias("n"))
     sizes = sizes.withColumn(
         "buckets", F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(bucket_rows))).cast("int"))
+    sizes = sizes.withColumn("blocks", F.least(F.lit(replicates), F.greatest(F.lit(1), F.ceil(
+        F.lit(replicates) * F.col("buckets") / F.lit(counts_per_task)))).cast("int"))
+    sizes = sizes.withColumn("per_block", F.ceil(F.lit(replicates) / F.col("blocks")).cast("int"))
     # One row per group (two rows): the join below is bounded by construction.
     vals = vals.join(F.broadcast(sizes), "grp").withColumn(
         "bucket", F.pmod(F.xxhash64("unit", F.lit(seed)), F.col("buckets")).cast("int"))
     bucket_sizes = vals.groupBy("grp", "bucket").agg(F.count(F.lit(1)).alias("size"))
     blocks = sizes.select(
-        "grp", "n", F.explode(F.sequence(
-            F.lit(0), F.lit((replicates - 1) // block_replicates))).alias("block"))
+        "grp", "n", "per_block",
+        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
     per_block = blocks.join(bucket_sizes, "grp")
 
     # The task functions below use only NumPy and pandas, so executors need
@@ -172,10 +175,13 @@ def bootstrap_mean_diff(df: DataFrame, key: str, group: str, value: str, a: str,
         grp = pdf["grp"].iloc[0]
         block = int(pdf["block"].iloc[0])
         n = int(pdf["n"].iloc[0])
+        per_block = int(pdf["per_block"].iloc[0])
         pdf = pdf.sort_values("bucket")
-        first = block * block_replicates + 1
-        last = min(replicates, first + block_replicates - 1)
+        first = block * per_block + 1
+        last = min(replicates, first + per_block - 1)
         count = last - first + 1
+        if count <= 0:
+            return pd.DataFrame({"grp": [], "bucket": [], "replicate": [], "draws": []})
         label = int.from_bytes(str(grp).encode()[:8].ljust(8, b"\0"), "little")
         rng = np.random.default_rng([seed, label, block])
         counts = rng.multinomial(n, pdf["size"].to_numpy() / n, size=count)

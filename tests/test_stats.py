@@ -69,10 +69,11 @@ def test_bootstrap_matches_sampling_theory(spark):
 def test_bootstrap_rows_do_not_depend_on_partitioning(spark):
     df, _, _ = _values(spark, 300, 200)
     one = stats.bootstrap_mean_diff(df.coalesce(1), "k", "c", "v", "UA", "PL", replicates=300,
-                                    bucket_rows=64).orderBy("replicate").collect()
+                                    bucket_rows=64, counts_per_task=200).orderBy("replicate")
     many = stats.bootstrap_mean_diff(df.repartition(7, "v"), "k", "c", "v", "UA", "PL",
-                                     replicates=300, bucket_rows=64).orderBy("replicate").collect()
-    assert one == many
+                                     replicates=300, bucket_rows=64, counts_per_task=200)
+    rows = one.collect()
+    assert len(rows) == 300 and rows == many.orderBy("replicate").collect()
 
 
 def test_bootstrap_without_a_group_gives_no_rows(spark):
