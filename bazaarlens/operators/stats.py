@@ -139,7 +139,7 @@ _SUMS_SCHEMA = T.StructType([
 
 def bootstrap_mean_diff(df: DataFrame, key: str, group: str, value: str, a: str, b: str,
                         replicates: int = 10000, seed: int = 42,
-                        bucket_rows: int = 4096, counts_per_task: int = 5_000_000) -> DataFrame:
+                        bucket_rows: int = 16384, counts_per_task: int = 5_000_000) -> DataFrame:
     """Bootstrap replicates of mean(value | a) - mean(value | b).
 
     Each replicate draws n_a values of group ``a`` and n_b of group ``b``
@@ -202,10 +202,21 @@ def bootstrap_mean_diff(df: DataFrame, key: str, group: str, value: str, a: str,
         k = counts["draws"].to_numpy()
         label = int.from_bytes(str(grp).encode()[:8].ljust(8, b"\0"), "little")
         rng = np.random.default_rng([seed, label, 1_000_000 + bucket])
-        picks = v[rng.integers(0, len(v), size=int(k.sum()))]
-        ends = np.cumsum(k)
-        csum = np.concatenate([[0.0], np.cumsum(picks)])
-        totals = csum[ends] - csum[ends - k]
+        totals = np.empty(len(k))
+        # Replicates are drawn in chunks so memory stays near chunk_draws values.
+        chunk_draws = 4_000_000
+        start = 0
+        while start < len(k):
+            stop = start + 1
+            budget = int(k[start])
+            while stop < len(k) and budget + int(k[stop]) <= chunk_draws:
+                budget += int(k[stop])
+                stop += 1
+            part = k[start:stop]
+            picks = v[rng.integers(0, len(v), size=int(part.sum()))]
+            owner = np.repeat(np.arange(len(part)), part)
+            totals[start:stop] = np.bincount(owner, weights=picks, minlength=len(part))
+            start = stop
         return pd.DataFrame({"grp": grp, "replicate": counts["replicate"].to_numpy(),
                              "total": totals})
 

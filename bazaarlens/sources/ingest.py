@@ -11,8 +11,10 @@ Conformed tables and the quarantine are overwritten on every run.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,39 +42,45 @@ def validate_table(df: DataFrame, table: str) -> DataFrame:
     return rows.withColumn("_reasons", failed)
 
 
+def _ingest_table(tables: MarketTables, table: str, out: str) -> tuple[DataFrame, DataFrame]:
+    """Validate one table, write its conformed rows; return its quarantine and counts."""
+    staged = validate_table(tables[table], table).persist(StorageLevel.MEMORY_AND_DISK)
+    checked = staged.checkpoint()
+    staged.unpersist()
+    names = [c.name for c in TABLE_COLUMNS[table]]
+    ok = F.size("_reasons") == 0
+    checked.where(ok).select(*names).write.mode("overwrite").parquet(f"{out}/conformed/{table}")
+    quarantine = checked.where(~ok).select(
+        F.lit(table).alias("table_name"), F.col(key_of(table)).cast("bigint").alias("key"),
+        F.array_join("_reasons", ",").alias("reason"),
+        F.to_json(F.struct(*names)).alias("row"), F.col("_copies").alias("copies"))
+    counts = checked.agg(
+        F.coalesce(F.sum("_copies"), F.lit(0)).cast("bigint").alias("rows_read"),
+        F.count(F.when(ok, F.lit(1))).alias("rows_loaded"),
+        F.coalesce(F.sum(F.when(~ok, F.col("_copies"))), F.lit(0)).cast("bigint")
+        .alias("rows_rejected"),
+        F.coalesce(F.sum(F.when(ok, F.col("_copies") - 1)), F.lit(0)).cast("bigint")
+        .alias("copies_dropped")).select(F.lit(table).alias("table_name"), "*")
+    return quarantine, counts
+
+
 def ingest_marketplace_tables(spark: SparkSession, tables: MarketTables,
-                              out_dir: str) -> DataFrame:
+                              out_dir: str, concurrent_jobs: int = 4) -> DataFrame:
     """Validate and write every table; return per-table read, loaded, rejected and dropped rows.
 
     Writes ``{out_dir}/conformed/{table}`` and one ``{out_dir}/quarantine``
     table holding each rejected distinct row as JSON with its table, key,
-    reasons and number of copies read.
+    reasons and number of copies read. Tables are independent, so they are
+    validated from ``concurrent_jobs`` threads.
     """
     ensure_checkpoint_dir(spark)
     out = out_dir.rstrip("/")
-    quarantine = []
-    counts = []
-    for table in LOAD_ORDER:
-        checked = validate_table(tables[table], table).checkpoint()
-        names = [c.name for c in TABLE_COLUMNS[table]]
-        ok = F.size("_reasons") == 0
-        checked.where(ok).select(*names).write.mode("overwrite").parquet(
-            f"{out}/conformed/{table}")
-        quarantine.append(checked.where(~ok).select(
-            F.lit(table).alias("table_name"), F.col(key_of(table)).cast("bigint").alias("key"),
-            F.array_join("_reasons", ",").alias("reason"),
-            F.to_json(F.struct(*names)).alias("row"), F.col("_copies").alias("copies")))
-        counts.append(checked.agg(
-            F.coalesce(F.sum("_copies"), F.lit(0)).cast("bigint").alias("rows_read"),
-            F.count(F.when(ok, F.lit(1))).alias("rows_loaded"),
-            F.coalesce(F.sum(F.when(~ok, F.col("_copies"))), F.lit(0)).cast("bigint")
-            .alias("rows_rejected"),
-            F.coalesce(F.sum(F.when(ok, F.col("_copies") - 1)), F.lit(0)).cast("bigint")
-            .alias("copies_dropped")).select(F.lit(table).alias("table_name"), "*"))
-    reduce(DataFrame.unionByName, quarantine).write.mode("overwrite").parquet(
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_jobs)) as pool:
+        parts = list(pool.map(lambda name: _ingest_table(tables, name, out), LOAD_ORDER))
+    reduce(DataFrame.unionByName, [q for q, _ in parts]).write.mode("overwrite").parquet(
         f"{out}/quarantine")
-    summary = reduce(DataFrame.unionByName, counts)
-    summary.write.mode("overwrite").parquet(f"{out}/ingest_summary")
+    reduce(DataFrame.unionByName, [c for _, c in parts]).write.mode("overwrite").parquet(
+        f"{out}/ingest_summary")
     return spark.read.parquet(f"{out}/ingest_summary")
 
 
