@@ -216,6 +216,10 @@ def segment_spread(spark, tables_dir):
     return liquidity.city_spread(_t(spark, tables_dir))
 
 
+def category_spread_by_city(spark, tables_dir):
+    return liquidity.category_spread_by_city(_t(spark, tables_dir))
+
+
 def weekly_listing_liquidity(spark, tables_dir):
     return liquidity.weekly_listing_liquidity(_t(spark, tables_dir))
 

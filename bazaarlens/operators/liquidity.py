@@ -134,3 +134,27 @@ def weekly_listing_liquidity(t: MarketTables) -> DataFrame:
         F.coalesce(F.sum("deals"), F.lit(0)).cast("bigint").alias("deals"))
     return agg.select("week", "listings", "listings_with_deal", "deals",
                       pct("deals", "listings").alias("liquidity_pct"))
+
+
+def category_spread_by_city(t: MarketTables) -> DataFrame:
+    """Per city: best and worst category by liquidity, their gap and ratio.
+
+    Built on the city and category liquidity rows; ties go to the smaller
+    category name, then the smaller category_id. A city whose categories all
+    have no name is absent.
+    """
+    rows = city_category_liquidity(t).where(F.col("category_name").isNotNull())
+    best_order = F.struct(F.negative("liquidity_pct"), "category_name", "category_id")
+    worst_order = F.struct("liquidity_pct", "category_name", "category_id")
+    agg = rows.groupBy("city_id", "city_name").agg(
+        F.count(F.lit(1)).alias("categories"),
+        F.min_by(F.struct("category_name", "liquidity_pct"), best_order).alias("best"),
+        F.min_by(F.struct("category_name", "liquidity_pct"), worst_order).alias("worst"))
+    b = F.col("best.liquidity_pct")
+    w = F.col("worst.liquidity_pct")
+    return agg.select(
+        "city_id", "city_name", "categories",
+        F.col("best.category_name").alias("best_category"), b.alias("best_liquidity_pct"),
+        F.col("worst.category_name").alias("worst_category"), w.alias("worst_liquidity_pct"),
+        round_half_even(b - w, 2).alias("gap_pct_points"),
+        F.when(w != 0, round_half_even(F.try_divide(b, w), 2)).alias("ratio"))

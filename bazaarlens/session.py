@@ -60,8 +60,12 @@ def work_path(spark: SparkSession, job: str, source: str, *parts: str) -> str:
     """Folder for one job's written tables, stable for the same input folder.
 
     Re-running a job over the same input reuses its folder, so restartable jobs
-    resume and overwriting jobs replace their own earlier output.
+    resume and overwriting jobs replace their own earlier output. The library
+    version is part of the path, so stream checkpoints of one version are never
+    resumed by a changed query of another.
     """
+    from bazaarlens import __version__
+
     root = ensure_checkpoint_dir(spark)
     tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
-    return _join(root, "bazaarlens", job, tag, *parts)
+    return _join(root, "bazaarlens", __version__, job, tag, *parts)
