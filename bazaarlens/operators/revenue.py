@@ -106,34 +106,61 @@ def top_sellers_by_gmv(t: MarketTables, n: int = 100) -> DataFrame:
                       F.col("seller_id").alias("user_id"), "country", "gmv", "deals")
 
 
+def _order_bucket(v: F.Column, per_octave: int = 64) -> F.Column:
+    """An integer that grows with ``v``: log-scale buckets, 1/per_octave of an octave wide.
+
+    Negative values sort below zero and zero below positive values; each
+    bucket covers about 1% of its value, so it holds few distinct amounts.
+    """
+    x = v.cast("double")
+    def octaves(y: F.Column) -> F.Column:
+        return F.floor(F.log2(y) * F.lit(per_octave))
+
+    return (F.when(x > 0, F.lit(2_000_000) + octaves(x))
+            .when(x == 0, F.lit(1_000_000))
+            .otherwise(-octaves(-x))).cast("bigint")
+
+
+def prefix_counts(values: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Distinct values per group with their count ``c`` and ``below``, the rows smaller.
+
+    Two levels, so no task holds a whole group: totals per order bucket are
+    accumulated over the (few thousand) buckets of a group, and rows are then
+    ranked only within their bucket.
+    """
+    d = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("c")).withColumn(
+        "_bucket", _order_bucket(F.col(value)))
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(
+        Window.unboundedPreceding, -1)
+    totals = d.groupBy(*keys, "_bucket").agg(F.sum("c").alias("_bc")).withColumn(
+        "_before", F.coalesce(F.sum("_bc").over(earlier), F.lit(0)))
+    within = Window.partitionBy(*keys, "_bucket").orderBy(value).rowsBetween(
+        Window.unboundedPreceding, -1)
+    return d.join(totals.select(*keys, "_bucket", "_before"), [*keys, "_bucket"]).select(
+        *keys, value, "c",
+        (F.col("_before") + F.coalesce(F.sum("c").over(within), F.lit(0))).alias("below"))
+
+
 def seller_gmv_concentration(t: MarketTables, top_share: float = 0.01) -> DataFrame:
     """Per country: users, sellers with GMV, total, top-1% share and Gini over all users.
 
-    Both figures need ranks. They are computed over distinct GMV values with
-    their multiplicity (all zero-GMV users collapse into one row), so the
-    ordered window per country holds one row per distinct amount, not per user.
+    Both figures need ranks, taken from ``prefix_counts`` over distinct GMV
+    amounts with their multiplicity (all zero-GMV users collapse into one row).
     Gini = sum_ij |x_i - x_j| / (2 n^2 mean) = sum_i (2 i - n - 1) x_(i) / (n^2 mean);
     a run of c equal values starting at rank a contributes
-    x * c * (2 a + c - n - 2).
+    x * c * (2 a + c - n - 2). The top share takes from each amount the part of
+    its run that falls among the k largest rows.
     """
     gmv = gmv_per_user(t).select("country", F.col("gmv").cast("decimal(20,2)").alias("gmv"))
     totals = gmv.groupBy("country").agg(
         F.count(F.lit(1)).alias("users"),
         F.count(F.when(F.col("gmv") > 0, F.lit(1))).alias("sellers_with_gmv"),
         money_total("gmv").alias("gmv_total"))
-    distinct = gmv.groupBy("country", "gmv").agg(F.count(F.lit(1)).alias("c"))
-    asc = Window.partitionBy("country").orderBy("gmv").rowsBetween(
-        Window.unboundedPreceding, -1)
-    desc = Window.partitionBy("country").orderBy(F.desc("gmv")).rowsBetween(
-        Window.unboundedPreceding, -1)
-    ranked = distinct.select(
-        "country", "gmv", "c",
-        F.coalesce(F.sum("c").over(asc), F.lit(0)).alias("below"),
-        F.coalesce(F.sum("c").over(desc), F.lit(0)).alias("above")).join(totals, "country")
+    ranked = prefix_counts(gmv, ["country"], "gmv").join(totals, "country")
+    above = F.col("users") - F.col("below") - F.col("c")
     x = F.col("gmv").cast("double")
     k = F.ceil(F.lit(top_share) * F.col("sellers_with_gmv"))
-    top_part = F.when(F.col("gmv") > 0, x * F.greatest(
-        F.lit(0), F.least(F.col("c"), k - F.col("above"))))
+    top_part = F.when(F.col("gmv") > 0, x * F.greatest(F.lit(0), F.least(F.col("c"), k - above)))
     gini_part = x * F.col("c") * (2 * (F.col("below") + 1) + F.col("c") - F.col("users") - 2)
     agg = ranked.groupBy("country", "users", "sellers_with_gmv", "gmv_total").agg(
         F.sum(top_part).alias("_top"), F.sum(gini_part).alias("_gini"))
