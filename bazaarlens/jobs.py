@@ -132,6 +132,10 @@ def buyer_repeat_rate(spark, tables_dir):
     return segments.buyer_repeat_rate(_t(spark, tables_dir))
 
 
+def seller_cohort_retention(spark, tables_dir):
+    return segments.seller_cohort_retention(_t(spark, tables_dir))
+
+
 def promotion_uplift_by_category(spark, tables_dir):
     return segments.promotion_uplift_by_category(_t(spark, tables_dir))
 

@@ -278,3 +278,32 @@ def promotion_uplift_by_category(t: MarketTables) -> DataFrame:
     return agg.select("category_name", "promoted", "promoted_booked", p.alias("promoted_booked_pct"),
                       "unpromoted", "unpromoted_booked", u.alias("unpromoted_booked_pct"),
                       round_half_even(raw_gap, 2).alias("uplift_pct_points"))
+
+
+def seller_cohort_retention(t: MarketTables) -> DataFrame:
+    """Weekly seller cohorts: the share of each cohort that lists again in each later week.
+
+    A seller's cohort is the Monday-based week of their first listing; their
+    country is users.country (unknown sellers are left out). For every cohort
+    and every week offset from 0 to the last week with any listing, active
+    sellers are the cohort's sellers with a listing created in that week.
+    """
+    week = F.to_date(F.date_trunc("week", "created_at"))
+    activity = t.listings.select("seller_id", week.alias("week")).distinct()
+    sellers = (activity.groupBy("seller_id").agg(F.min("week").alias("cohort_week"))
+               .join(t.users.select(F.col("user_id").alias("seller_id"), "country"), "seller_id"))
+    active = activity.join(sellers, "seller_id").select(
+        "country", "cohort_week",
+        (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_offset"))
+    counts = active.groupBy("country", "cohort_week", "week_offset").agg(
+        F.count(F.lit(1)).alias("active_sellers"))
+    sizes = sellers.groupBy("country", "cohort_week").agg(F.count(F.lit(1)).alias("sellers"))
+    last = activity.agg(F.max("week").alias("last_week"))
+    grid = sizes.withColumn("last_week", last.scalar()).select(
+        "country", "cohort_week", "sellers",
+        F.explode(F.sequence(F.lit(0), (F.datediff("last_week", "cohort_week") / 7).cast("int")))
+        .alias("week_offset"))
+    out = grid.join(counts, ["country", "cohort_week", "week_offset"], "left")
+    return out.select("country", "cohort_week", "week_offset", "sellers",
+                      F.coalesce("active_sellers", F.lit(0).cast("bigint")).alias("active_sellers"),
+                      pct(F.coalesce("active_sellers", F.lit(0)), "sellers").alias("retention_pct"))

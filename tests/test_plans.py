@@ -24,7 +24,7 @@ LAZY = [
     "column_constraint_check", "tracking_coverage", "tracking_gaps", "consistency_audit",
     "deal_amount_histogram", "deal_price_correlation", "approx_price_quantiles",
     "approx_distinct_users_daily", "buyer_repeat_rate", "promotion_uplift_by_category",
-    "weekly_listing_liquidity", "category_spread_by_city",
+    "weekly_listing_liquidity", "category_spread_by_city", "seller_cohort_retention",
 ]
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "CartesianProduct",
              "BroadcastNestedLoopJoin"]
