@@ -57,6 +57,15 @@ class MarketTables:
         except KeyError as exc:
             raise AttributeError(name) from exc
 
+    def register_views(self, prefix: str = "") -> list[str]:
+        """Register every table as a temporary view (``{prefix}{name}``) for Spark SQL."""
+        names = []
+        for name in self.names:
+            if self.root is not None or name in self._frames:
+                self[name].createOrReplaceTempView(f"{prefix}{name}")
+                names.append(f"{prefix}{name}")
+        return names
+
     def replace(self, **frames: DataFrame) -> "MarketTables":
         """A copy with some tables swapped, for example for a persisted one."""
         merged = {n: self[n] for n in self.names if n in self._frames}

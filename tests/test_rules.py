@@ -86,3 +86,12 @@ def test_gini_and_top_share_match_brute_force(spark):
     assert row.gini == pytest.approx(gini, rel=1e-9)
     assert row.top1pct_share_pct == round(top, 2)
     assert row.sellers_with_gmv == int((x > 0).sum())
+
+
+def test_tables_register_as_views_for_sql(spark, data_dir):
+    from bazaarlens.sources.tables import MarketTables
+
+    t = MarketTables(spark, f"{data_dir}/sf0.001")
+    assert "listings" in t.register_views()
+    n = spark.sql("SELECT count(*) FROM listings WHERE status = 'active'").collect()[0][0]
+    assert n == t.listings.where("status = 'active'").count()
