@@ -43,3 +43,22 @@ def test_elapsed_days_is_time_not_date_boundaries(spark):
         "a timestamp_ntz, b timestamp_ntz")
     assert abs(df.select(elapsed_days("a", "b")).collect()[0][0] - 2 / 24) < 1e-12
     assert df.select(F.datediff("b", "a")).collect()[0][0] == 1
+
+
+def test_normalize_text_agrees_with_python_whitespace(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    spaces = [chr(c) for c in range(0x3001) if chr(c).isspace()]
+    alphabet = st.sampled_from(spaces + list("abcXYZ.,-_") + list("кіїєҐЖżółŚ"))
+    texts = []
+
+    @settings(max_examples=200, database=None, deadline=None)
+    @given(st.text(alphabet, max_size=20))
+    def collect(s):
+        texts.append(s)
+
+    collect()
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(texts)], "i int, t string")
+    got = {r.i: r.n for r in df.select("i", normalize_text("t").alias("n")).collect()}
+    assert all(got[i] == " ".join(s.lower().split()) for i, s in enumerate(texts))
