@@ -212,11 +212,15 @@ def consistency_audit(t: MarketTables) -> DataFrame:
     users = t.users.select("user_id").distinct().withColumn("_user", F.lit(1))
     types = ["user_registered", "pet_profile_created", "partner_discount_used"]
 
-    per_user_events = ev.where(F.col("event_type").isin(types)).groupBy("user_id").agg(
-        F.count_distinct(F.when(F.col("event_type") == types[0], F.col("event_id"))).alias("regs"),
+    # The distinct count runs over registration rows only, and the earliest
+    # times are a plain aggregation, so no row is expanded for the distinct count.
+    regs = ev.where(F.col("event_type") == types[0]).groupBy("user_id").agg(
+        F.count_distinct("event_id").alias("regs"))
+    firsts = ev.where(F.col("event_type").isin(types)).groupBy("user_id").agg(
         F.min(F.when(F.col("event_type") == types[0], F.col("timestamp"))).alias("reg"),
         F.min(F.when(F.col("event_type") == types[1], F.col("timestamp"))).alias("prof"),
         F.min(F.when(F.col("event_type") == types[2], F.col("timestamp"))).alias("disc"))
+    per_user_events = firsts.join(regs, "user_id", "left")
     owners = t.user_profiles.where(F.col("has_pet_profile") == F.lit(True)).select(
         "user_id").distinct().withColumn("_owner", F.lit(1))
     discounts = t.partner_discounts.select("user_id").distinct().withColumn("_disc_row", F.lit(1))
