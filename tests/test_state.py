@@ -133,3 +133,21 @@ def test_streams_survive_restarts_with_copies_and_late_rows(spark, scratch):
     want = {r.event_type: (r.events, r.users)
             for r in quality.tracking_coverage(batch.distinct(), users).collect()}
     assert coverage == want
+
+
+def test_moderation_backlog_stream_resumes_its_counts(spark, scratch):
+    src = f"{scratch}/in/listing_moderation_logs"
+    os.makedirs(src, exist_ok=True)
+    batches = [
+        [(1, 10, "DUPLICATE", day(1), False), (2, 11, "DUPLICATE", day(1), True),
+         (3, 12, None, day(1), False)],
+        [(4, 13, "FRAUD_SUSPECT", day(2), None), (5, 14, "DUPLICATE", day(2), False)],
+    ]
+    schema = schema_of("listing_moderation_logs")
+    result = None
+    for step, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(src)
+        stream = streams.read_table_stream(spark, f"{scratch}/in", "listing_moderation_logs", 1)
+        result = streams.stream_moderation_backlog(spark, stream, f"{scratch}/sink", f"{scratch}/ck")
+    got = {r.flag_reason: tuple(r)[1:] for r in result.collect()}
+    assert got == {"DUPLICATE": (3, 2, 0, 66.67), "FRAUD_SUSPECT": (1, 0, 1, 0.0)}
