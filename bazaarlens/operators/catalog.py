@@ -46,10 +46,14 @@ def duplicate_copies(listings: DataFrame) -> DataFrame:
 def duplicate_clusters(listings: DataFrame) -> DataFrame:
     """Repeated normalised titles: size, copies, distinct sellers and active listings."""
     normed = listings.select("seller_id", "status", normalize_text("title").alias("title_norm"))
-    agg = normed.where(F.col("title_norm").isNotNull()).groupBy("title_norm").agg(
-        F.count(F.lit(1)).alias("listings"),
-        F.count_distinct("seller_id").alias("sellers"),
-        count_if(F.col("status") == "active").alias("active_listings"))
+    # Grouping by (title, seller) first gives distinct sellers without expanding rows.
+    per_seller = normed.where(F.col("title_norm").isNotNull()).groupBy(
+        "title_norm", "seller_id").agg(
+        F.count(F.lit(1)).alias("n"), count_if(F.col("status") == "active").alias("a"))
+    agg = per_seller.groupBy("title_norm").agg(
+        F.sum("n").cast("bigint").alias("listings"),
+        F.count(F.lit(1)).alias("sellers"),
+        F.sum("a").cast("bigint").alias("active_listings"))
     return agg.where(F.col("listings") >= 2).select(
         "title_norm", "listings", (F.col("listings") - 1).alias("copies"), "sellers",
         "active_listings")

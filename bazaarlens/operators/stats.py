@@ -25,7 +25,8 @@ DEFAULT_ACCURACY = 10000
 
 def _banded_order_statistics(values: DataFrame, keys: list[str], center: float,
                              ranks: dict[str, callable], accuracy: int,
-                             margin: float, small_group: int) -> DataFrame:
+                             margin: float, small_group: int,
+                             extra: list[Column] | None = None) -> DataFrame:
     """Per group, the values at zero-based ranks given as functions of the group size.
 
     ``values`` has the key columns and a non-null double ``_v``. Each rank must
@@ -33,22 +34,25 @@ def _banded_order_statistics(values: DataFrame, keys: list[str], center: float,
     """
     lo_q = max(center - margin, 0.0)
     hi_q = min(center + margin, 1.0)
+    extra = extra or []
+    extra_names = [f"_x{i}" for i in range(len(extra))]
     stats = values.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"),
         F.percentile_approx("_v", [lo_q, hi_q], accuracy).alias("_q"),
+        *[e.alias(n) for e, n in zip(extra, extra_names)],
     ).select(
-        *keys, "_n",
+        *keys, "_n", *extra_names,
         F.when(F.col("_n") < small_group, F.lit(float("-inf")))
          .otherwise(F.col("_q")[0]).alias("_lo"),
         F.when(F.col("_n") < small_group, F.lit(float("inf")))
          .otherwise(F.col("_q")[1]).alias("_hi"),
     )
     in_band = (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
-    banded = values.join(stats, keys).groupBy(*keys, "_n", "_lo", "_hi").agg(
+    banded = values.join(stats, keys).groupBy(*keys, "_n", "_lo", "_hi", *extra_names).agg(
         count_if(F.col("_v") < F.col("_lo")).alias("_below"),
         F.sort_array(F.collect_list(F.when(in_band, F.col("_v")))).alias("_band"),
     )
-    out = [*keys, "_n"]
+    out = [*keys, "_n", *extra_names]
     for name, rank in ranks.items():
         idx = rank(F.col("_n")) - F.col("_below") + 1
         out.append(F.when((idx >= 1) & (idx <= F.size("_band")),
@@ -58,23 +62,27 @@ def _banded_order_statistics(values: DataFrame, keys: list[str], center: float,
 
 def exact_percentile(df: DataFrame, keys: list[str], value: str | Column, p: float,
                      alias: str = "percentile", accuracy: int = DEFAULT_ACCURACY,
-                     margin: float | None = None, small_group: int = 4096) -> DataFrame:
+                     margin: float | None = None, small_group: int = 4096,
+                     extra: dict[str, Column] | None = None) -> DataFrame:
     """Exact percentile per group, interpolating linearly at position (n - 1) * p.
 
     Nulls are ignored; groups with no values are absent. Returns the keys, the
-    count ``n`` and ``alias``.
+    count ``n``, ``alias`` and any ``extra`` aggregates of the value column
+    ``_v``, computed in the same pass as the sketch bounds.
     """
     margin = margin if margin is not None else 10.0 / accuracy
     v = F.col(value) if isinstance(value, str) else value
     values = df.select(*keys, v.cast("double").alias("_v")).where(F.col("_v").isNotNull())
     pos = lambda n: (n - 1).cast("double") * F.lit(p)
+    extra = extra or {}
     picked = _banded_order_statistics(
         values, keys, p,
         {"_a": lambda n: F.floor(pos(n)), "_b": lambda n: F.ceil(pos(n))},
-        accuracy, margin, small_group)
+        accuracy, margin, small_group, list(extra.values()))
     frac = pos(F.col("_n")) - F.floor(pos(F.col("_n")))
     return picked.select(*keys, F.col("_n").alias("n"),
-                         (F.col("_a") + frac * (F.col("_b") - F.col("_a"))).alias(alias))
+                         (F.col("_a") + frac * (F.col("_b") - F.col("_a"))).alias(alias),
+                         *[F.col(f"_x{i}").alias(name) for i, name in enumerate(extra)])
 
 
 def exact_median(df: DataFrame, keys: list[str], value: str | Column,
@@ -86,13 +94,10 @@ def exact_median(df: DataFrame, keys: list[str], value: str | Column,
 def summary_with_median(df: DataFrame, keys: list[str], value: str,
                         count_name: str, prefix: str) -> DataFrame:
     """Per group: count, min, exact median and max of a non-null double column."""
-    base = df.where(F.col(value).isNotNull()).groupBy(*keys).agg(
-        F.count(F.lit(1)).alias(count_name),
-        F.min(value).alias(f"min_{prefix}"),
-        F.max(value).alias(f"max_{prefix}"))
-    med = exact_median(df, keys, value, f"median_{prefix}").drop("n")
-    return base.join(med, keys, "left").select(
-        *keys, count_name, f"min_{prefix}", f"median_{prefix}", f"max_{prefix}")
+    med = exact_median(df, keys, value, f"median_{prefix}",
+                       extra={f"min_{prefix}": F.min("_v"), f"max_{prefix}": F.max("_v")})
+    return med.select(*keys, F.col("n").alias(count_name), f"min_{prefix}",
+                      f"median_{prefix}", f"max_{prefix}")
 
 
 # --- two-proportion z-test ---------------------------------------------------
