@@ -27,7 +27,7 @@ def data_dir() -> str:
 @pytest.fixture(scope="session")
 def spark():
     checkpoints = tempfile.mkdtemp(prefix="bazaarlens-tests-")
-    session = build_session("local[4]", conf={
+    session = build_session("local[*]", conf={
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": checkpoints,
         "spark.ui.enabled": "false",
