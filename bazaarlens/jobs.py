@@ -220,6 +220,10 @@ def segment_spread(spark, tables_dir):
     return liquidity.city_spread(_t(spark, tables_dir))
 
 
+def booking_to_deal_time(spark, tables_dir):
+    return liquidity.booking_to_deal_time(_t(spark, tables_dir))
+
+
 def category_spread_by_city(spark, tables_dir):
     return liquidity.category_spread_by_city(_t(spark, tables_dir))
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bazaarlens.functions.expr import count_if, elapsed_days, pct, round_half_even
+from bazaarlens.functions.expr import count_if, elapsed_days, elapsed_hours, pct, round_half_even
 from bazaarlens.operators.facts import bookings_by_listing
 from bazaarlens.operators.stats import exact_median, summary_with_median
 from bazaarlens.sources.tables import MarketTables
@@ -158,3 +158,20 @@ def category_spread_by_city(t: MarketTables) -> DataFrame:
         F.col("worst.category_name").alias("worst_category"), w.alias("worst_liquidity_pct"),
         round_half_even(b - w, 2).alias("gap_pct_points"),
         F.when(w != 0, round_half_even(F.try_divide(b, w), 2)).alias("ratio"))
+
+
+def booking_to_deal_time(t: MarketTables) -> DataFrame:
+    """Hours from booking to deal close per seller country and category.
+
+    Each deal with a close time whose booking has a booking time, and whose
+    listing, seller and category exist, gives one duration (negative values
+    kept): count, min, exact median and max.
+    """
+    rows = (t.deals.where(F.col("closed_at").isNotNull()).select("booking_id", "closed_at")
+            .join(t.view_bookings.where(F.col("booked_at").isNotNull())
+                  .select("booking_id", "listing_id", "booked_at"), "booking_id")
+            .join(t.listings.select("listing_id", "seller_id", "category_id"), "listing_id")
+            .join(t.users.select(F.col("user_id").alias("seller_id"), "country"), "seller_id")
+            .join(t.categories.select("category_id", "category_name"), "category_id")
+            .select("country", "category_name", elapsed_hours("booked_at", "closed_at").alias("hours")))
+    return summary_with_median(rows, ["country", "category_name"], "hours", "deals", "hours")

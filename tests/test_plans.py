@@ -25,6 +25,7 @@ LAZY = [
     "deal_amount_histogram", "deal_price_correlation", "approx_price_quantiles",
     "approx_distinct_users_daily", "buyer_repeat_rate", "promotion_uplift_by_category",
     "weekly_listing_liquidity", "category_spread_by_city", "seller_cohort_retention",
+    "booking_to_deal_time",
 ]
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "CartesianProduct",
              "BroadcastNestedLoopJoin"]
