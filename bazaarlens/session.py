@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -36,20 +37,25 @@ def build_session(master: str | None = None, app_name: str = "bazaarlens",
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the checkpoint folder, making a temporary one only for local sessions."""
+    """Return the checkpoint folder, making a temporary one only for local sessions.
+
+    A folder named by ``spark.checkpoint.dir`` comes first, then one that the
+    application has set with ``setCheckpointDir``.
+    """
+    context = spark.sparkContext
     current = spark.conf.get("spark.checkpoint.dir", None)
     if current:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(current)
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(current)
         return current
-    if not spark.sparkContext.master.startswith("local"):
+    if context.getCheckpointDir() is not None:
+        return context.getCheckpointDir()
+    if not context.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir must name a shared folder on a cluster; "
             "jobs keep their written tables and checkpoints there")
-    folder = tempfile.mkdtemp(prefix="bazaarlens-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="bazaarlens-"))
+    return context.getCheckpointDir()
 
 
 def _join(root: str, *parts: str) -> str:
@@ -69,3 +75,14 @@ def work_path(spark: SparkSession, job: str, source: str, *parts: str) -> str:
     root = ensure_checkpoint_dir(spark)
     tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
     return _join(root, "bazaarlens", __version__, job, tag, *parts)
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once to a new folder under the shared work folder and read it back.
+
+    Cuts the lineage like a checkpoint, but keeps the rows as Parquet, so later
+    steps read only the columns they need.
+    """
+    path = _join(ensure_checkpoint_dir(df.sparkSession), "bazaarlens", job, uuid.uuid4().hex)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
