@@ -266,7 +266,7 @@ def remove_repeated_spans(docs: DataFrame, length: int = 50, shard_bytes: int =
     least = -(1 << 63)
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(least)).alias("doc_id"),
                         as_bytes("text").alias("text")) \
-        .withColumn("version", F.pmod(F.crc32("text"), F.lit(1 << 20)))
+        .withColumn("version", F.crc32("text").bitwiseAND((1 << 20) - 1))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(1, int(size // shard_bytes))
 
