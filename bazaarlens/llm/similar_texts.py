@@ -67,6 +67,16 @@ class Similarity:
         """Most shingles in only one of two similar sets with ``total`` shingles between them."""
         return total * (100 - self.percent) // (100 + self.percent)
 
+    def sketch(self, shingles: np.ndarray) -> bytes:
+        """For each of 2**k cells, whether it has an odd number of shingles.
+
+        There are at least four cells for each shingle that may differ, so the
+        sketches of unrelated sets differ about twice as much as allowed.
+        """
+        cells = max(64, 1 << int(4 * self.difference(2 * len(shingles)) - 1).bit_length())
+        cell = (_mixed(shingles) & np.uint64(cells - 1)).astype(np.int64)
+        return np.packbits((np.bincount(cell, minlength=cells) & 1).astype(np.uint8)).tobytes()
+
     def keys(self, shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
         """Keys of which any two similar sets share at least one."""
         size, found = len(shingles), []
@@ -81,13 +91,6 @@ class Similarity:
         return np.concatenate(found)
 
 
-def sketch(shingles: np.ndarray) -> bytes:
-    """For each of 2**k cells, at least two a shingle, whether it has an odd number of shingles."""
-    cells = max(64, 1 << int(2 * len(shingles) - 1).bit_length())
-    odd = np.bincount((_mixed(shingles) & np.uint64(cells - 1)).astype(np.int64), minlength=cells) & 1
-    return np.packbits(odd.astype(np.uint8)).tobytes()
-
-
 def _common(batches: Iterator[pa.RecordBatch], rule: Similarity, share: float
             ) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text", 16 << 20):
@@ -121,7 +124,7 @@ def _describe(batches: Iterator[pa.RecordBatch], rule: Similarity, common: np.nd
             batch.column("doc_id"), batch.column("text_key"), pa.array([len(s) for s in sets], pa.int64()),
             pa.array([np.int64(np.uint64(xxh3_64_intdigest(s.tobytes())).view(np.int64)) if len(s) else None
                       for s in sets], pa.int64()),
-            pa.array([sketch(s) if len(s) else None for s in sets], pa.binary()),
+            pa.array([rule.sketch(s) if len(s) else None for s in sets], pa.binary()),
             pa.ListArray.from_arrays(np.append(0, np.cumsum([len(k) for k in keys])).astype(np.int32),
                                      pa.array(np.concatenate(keys).view(np.int64)))],
             names=["doc_id", "text_key", "n_shingles", "node", "sketch", "keys"])
@@ -241,18 +244,22 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, block: in
                    .select("node", "n_shingles", "sketch", "keys").dropDuplicates(["node"]), "sets")
 
     # Lists of equal members, as told by their number and a sum of hashes, count once.
-    entries = nodes.select("node", F.explode(F.array_distinct("keys")).alias("key"))
+    # The lists and the join below read one exchange.
+    entries = nodes.select("node", F.explode(F.array_distinct("keys")).alias("key")).repartition("key")
     lists = entries.groupBy("key").agg(F.count(F.lit(1)).alias("n"),
                                        F.bit_xor(F.xxhash64("node")).alias("members")) \
         .where(F.col("n") > 1).groupBy("n", "members").agg(F.min("key").alias("key")).select("key")
-    members = entries.join(lists, "key").join(nodes.select("node", "n_shingles", "sketch"), "node")
-    groups = connected_components(_links(_in_blocks(members, "key", 4 * block), _by_sketch, rule))
-
-    wanted = described.join(groups, "node").groupBy("node", "component").agg(
-        F.min("text_key").alias("text_key"))
-    grouped = stored(texts.select("text_key", "text").join(wanted, "text_key")
-                     .select("node", "component", "text").dropDuplicates(["node"]), "sets")
-    links = _links(_in_blocks(grouped, "component", block), _by_overlap, rule)
+    members = _in_blocks(stored(entries.join(lists, "key"), "sets"), "key", 4 * block)
+    groups = connected_components(_links(
+        members.join(nodes.select("node", "n_shingles", "sketch"), "node"), _by_sketch, rule))
+
+    # Blocks are dealt before texts are read, so only one copy of each text moves.
+    one = described.join(groups, "node").groupBy("node", "component").agg(
+        F.min(F.struct("text_key", "doc_id")).alias("row"))
+    wanted = _in_blocks(stored(one, "sets"), "component", block).select("node", "block", "bucket", "row.*")
+    grouped = texts.alias("t").join(wanted.alias("w"), (F.col("t.text_key") == F.col("w.text_key"))
+                                    & F.col("t.doc_id").eqNullSafe(F.col("w.doc_id")))
+    links = _links(grouped.select("node", "block", "bucket", "text"), _by_overlap, rule)
 
     first = described.where(F.col("node").isNotNull()).groupBy("node").agg(F.min("doc_id").alias("first"))
     labelled = first.join(connected_components(links), "node", "left").withColumn(
