@@ -194,10 +194,12 @@ def _by_sketch(part: pa.Table, rule: Similarity) -> _Forest:
     lengths = np.array([len(s) for s in sketches])
     forest = _Forest(len(sizes))
     for length in np.unique(lengths):
-        rows = np.flatnonzero((lengths == length) | (lengths == 2 * length))
+        # Pairs of longer sketches are compared at their full length, in another turn.
+        own, longer = np.flatnonzero(lengths == length), np.flatnonzero(lengths == 2 * length)
+        rows = np.concatenate([own, longer])
         bits = np.stack([np.bitwise_xor.reduce(np.frombuffer(sketches[i], np.uint64)
                                                .reshape(-1, length // 8), axis=0) for i in rows])
-        for at, i in enumerate(rows[:-1]):
+        for at, i in enumerate(own):
             rest = rows[at + 1:]
             apart = np.bitwise_count(bits[at + 1:] ^ bits[at]).sum(axis=1, dtype=np.int64)
             forest.link(i, rest[apart <= rule.difference(sizes[rest] + sizes[i])])
