@@ -102,7 +102,8 @@ def _blocks(benchmark: DataFrame, error_share: float, min_chars: int, block_char
         if size >= block_chars:
             yield block
             block, size = [], 0
-    yield block
+    if block:
+        yield block
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, error_share: float = 0.05,
@@ -114,11 +115,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, error_share: float = 0.05,
     contain nothing; equal rows are reported once each; ids may be null.
     """
     rows = docs.select(F.col("doc_id").cast("long"), as_bytes("text").alias("text"))
-    parts = [rows.mapInArrow(partial(_search, items=block), "doc_id long, item_id long, edits long")
-             for block in _blocks(benchmark, error_share, min_chars, block_chars)]
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
+    schema = "doc_id long, item_id long, edits long"
+    result = docs.sparkSession.createDataFrame([], schema)
+    for block in _blocks(benchmark, error_share, min_chars, block_chars):
+        result = result.unionByName(rows.mapInArrow(partial(_search, items=block), schema))
     return result
 
 
