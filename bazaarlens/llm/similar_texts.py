@@ -93,7 +93,7 @@ class Similarity:
 
 def _common(batches: Iterator[pa.RecordBatch], rule: Similarity, share: float
             ) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text", 16 << 20):
+    for batch in slices(batches, "text", 8 << 20):
         found, times = np.unique(np.concatenate([rule.shingles(t.as_py()) for t in batch.column("text")]),
                                  return_counts=True)
         frequent = times >= max(8, share * batch.num_rows)

@@ -45,3 +45,5 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 4 <<
             total += size
         if batch.num_rows > start:
             yield batch.slice(start)
+        # Workers live on between tasks; what they no longer use goes back to the machine.
+        pa.default_memory_pool().release_unused()

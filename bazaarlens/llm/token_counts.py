@@ -22,7 +22,7 @@ from bazaarlens.llm.text import as_bytes, documents
 SPACE = "\u2581"
 UNKNOWN_PENALTY = 10.0
 #: Words kept with their counts by each task.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 250_000
 
 
 def load_vocabulary(model_file: str) -> list[tuple[str, float]]:

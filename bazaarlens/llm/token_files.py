@@ -4,7 +4,7 @@ Documents are sorted by id over range partitions, and every partition writes two
 files in the Arrow file format. ``*.ids.arrow`` holds record batches with the
 fixed-size-list columns ``input_ids`` and ``attention_mask``: memory-mapped, any
 sequence is an array without a copy. Documents follow each other without gaps;
-the mask is 0 after the last one. ``*.docs.arrow`` tells where each document lies.
+the mask, a bit per id, is false after the last one. ``*.docs.arrow`` tells where each document lies.
 
 File names are new for every attempt, and a table of the files that finished
 attempts wrote is kept as Parquet, so a lost executor leaves no wrong file in the
@@ -33,7 +33,7 @@ FILES = "part long, ids_file string, docs_file string, n_tokens long"
 DOCUMENTS = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64())])
 SPANS = "doc_id long, start long, n_tokens long, ids_crc32 long"
 #: Words kept with their ids by each Python worker.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 
 
 @lru_cache(maxsize=2)
@@ -73,7 +73,7 @@ def _write(batches: Iterator[pa.RecordBatch], tokenizer_json: str, dtype: str, f
     name = f"{root}/part-{part:06d}-{uuid.uuid4().hex}"
     item = pa.from_numpy_dtype(dtype)
     schema = pa.schema([("input_ids", pa.list_(item, length)),
-                        ("attention_mask", pa.list_(pa.uint8(), length))])
+                        ("attention_mask", pa.list_(pa.bool_(), length))])
 
     with (fs.open_output_stream(f"{name}.ids.arrow") as ids_sink,
           fs.open_output_stream(f"{name}.docs.arrow") as docs_sink,
@@ -86,8 +86,8 @@ def _write(batches: Iterator[pa.RecordBatch], tokenizer_json: str, dtype: str, f
             ids = np.frombuffer(b"".join(waiting), dtype)
             full = -(-len(ids) // length) if last else len(ids) // length
             take = min(full * length, len(ids))
-            padded, mask = np.zeros(full * length, dtype), np.zeros(full * length, np.uint8)
-            padded[:take], mask[:take] = ids[:take], 1
+            padded, mask = np.zeros(full * length, dtype), np.zeros(full * length, bool)
+            padded[:take], mask[:take] = ids[:take], True
             if full:
                 ids_file.write_batch(pa.record_batch([
                     pa.FixedSizeListArray.from_arrays(pa.array(padded), length),

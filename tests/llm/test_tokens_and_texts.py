@@ -94,8 +94,9 @@ def test_token_files_give_back_every_document(spark, odd_texts, scratch):
     total = 0
     for file in files.collect():
         for batch in (f := pa.ipc.open_file(pa.memory_map(file.ids_file))) and map(f.get_batch, range(f.num_record_batches)):
-            assert batch.schema.field("input_ids").type == pa.list_(pa.uint16(), 64)
-            total += batch.column("attention_mask").values.to_numpy(zero_copy_only=True).sum()
+            assert batch.column("input_ids").type == pa.list_(pa.uint16(), 64)
+            batch.column("input_ids").values.to_numpy(zero_copy_only=True)
+            total += batch.column("attention_mask").values.true_count
     assert total == at
     empty = write_sequences(docs.where("false"), default_tokenizer(), scratch)
     assert read_documents(empty, scratch).count() == 0
