@@ -19,7 +19,7 @@ from bazaarlens.plans import study
 from bazaarlens.session import work_path
 from bazaarlens.sources import ingest, load
 from bazaarlens.sources.schema import schema_of
-from bazaarlens.sources.tables import MarketTables
+from bazaarlens.sources.tables import MarketTables, snapshot_id
 from bazaarlens.streaming import streams
 
 
@@ -152,7 +152,7 @@ def load_tables_append(spark, tables_dir):
     ingest.ingest_marketplace_tables(spark, _t(spark, tables_dir), staged)
     conformed = ingest.conformed_tables(spark, staged)
     target = work_path(spark, "warehouse", tables_dir)
-    load_id = "snapshot-" + target.rstrip("/").rsplit("/", 1)[-1]
+    load_id = "snapshot-" + snapshot_id(spark, tables_dir)
     return load.load_tables_append(spark, conformed, target, load_id)
 
 
@@ -407,8 +407,9 @@ def approx_distinct_users_daily(spark, tables_dir):
 
 # --- streams ------------------------------------------------------------------------
 
-def _stream_paths(spark, name, tables_dir):
-    base = work_path(spark, "streams", tables_dir, name)
+def _stream_paths(spark, name, tables_dir, table="clickstream_events"):
+    """Sink and checkpoint; a table whose files were replaced is streamed anew."""
+    base = work_path(spark, "streams", tables_dir, name, snapshot_id(spark, tables_dir, (table,)))
     return f"{base}/sink", f"{base}/checkpoint"
 
 
@@ -437,6 +438,6 @@ def stream_user_journey(spark, tables_dir):
 
 
 def stream_moderation_backlog(spark, tables_dir):
-    sink, ck = _stream_paths(spark, "moderation_backlog", tables_dir)
+    sink, ck = _stream_paths(spark, "moderation_backlog", tables_dir, "listing_moderation_logs")
     src = streams.read_table_stream(spark, tables_dir, "listing_moderation_logs")
     return streams.stream_moderation_backlog(spark, src, sink, ck)

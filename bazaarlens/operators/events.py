@@ -81,7 +81,7 @@ def _target_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+    return p.getFileSystem(conf).exists(p)
 
 
 def merge_latest(spark: SparkSession, incoming: DataFrame, target_path: str, key: str,

@@ -30,8 +30,8 @@ def deal_rows(t: MarketTables) -> DataFrame:
                                     "created_at"), "listing_id"))
 
 
-def city_liquidity(t: MarketTables) -> DataFrame:
-    """Per city: users, listings, dead share, deals, liquidity and median days to deal."""
+def city_activity(t: MarketTables) -> DataFrame:
+    """Per city: users, listings, dead share, deals and liquidity."""
     users = t.users.groupBy("city_id").agg(F.count(F.lit(1)).alias("users"))
     stats = bookings_by_listing(t.view_bookings, t.deals).select("listing_id", "deals")
     listings = (t.listings.select("listing_id", "city_id", "status", "view_count")
@@ -40,12 +40,8 @@ def city_liquidity(t: MarketTables) -> DataFrame:
                     F.count(F.lit(1)).alias("listings"),
                     count_if(is_dead()).alias("dead"),
                     F.coalesce(F.sum("deals"), F.lit(0)).cast("bigint").alias("deals")))
-    days = deal_rows(t).where(F.col("closed_at").isNotNull()).select(
-        "city_id", elapsed_days("created_at", "closed_at").alias("days"))
-    median = exact_median(days, ["city_id"], "days", "median_days_to_deal").drop("n")
     out = (t.cities.select("city_id", "city_name", "country")
-           .join(users, "city_id", "left").join(listings, "city_id", "left")
-           .join(median, "city_id", "left"))
+           .join(users, "city_id", "left").join(listings, "city_id", "left"))
     zero = F.lit(0).cast("bigint")
     return out.select(
         "city_id", "city_name", "country",
@@ -54,8 +50,16 @@ def city_liquidity(t: MarketTables) -> DataFrame:
         F.coalesce("dead", zero).alias("dead"),
         pct("dead", "listings").alias("dead_pct"),
         F.coalesce("deals", zero).alias("deals"),
-        pct("deals", "listings").alias("liquidity_pct"),
-        "median_days_to_deal")
+        pct("deals", "listings").alias("liquidity_pct"))
+
+
+def city_liquidity(t: MarketTables) -> DataFrame:
+    """The activity of each city with its median days from listing to deal."""
+    days = deal_rows(t).where(F.col("closed_at").isNotNull()).select(
+        "city_id", elapsed_days("created_at", "closed_at").alias("days"))
+    median = exact_median(days, ["city_id"], "days", "median_days_to_deal").drop("n")
+    activity = city_activity(t)
+    return activity.join(median, "city_id", "left").select(*activity.columns, "median_days_to_deal")
 
 
 def time_to_deal(t: MarketTables) -> DataFrame:
@@ -112,7 +116,7 @@ def segment_spread(segments: DataFrame, id_col: str, name_col: str, metric: str)
 
 def city_spread(t: MarketTables) -> DataFrame:
     """Best and worst city by liquidity among cities with listings."""
-    cities = city_liquidity(t).where(F.col("listings") > 0)
+    cities = city_activity(t).where(F.col("listings") > 0)
     s = segment_spread(cities, "city_id", "city_name", "liquidity_pct")
     return s.select(
         F.col("best_id").alias("best_city_id"), F.col("best_name").alias("best_city"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from bazaarlens.functions.expr import money_total, pct, ratio, round_half_even
 from bazaarlens.operators.facts import gmv_per_user, listing_activity, seller_gmv
-from bazaarlens.operators.stats import side_by_side, two_proportion_ztest
+from bazaarlens.operators.stats import prefix_counts, side_by_side, two_proportion_ztest
 from bazaarlens.sources.tables import MarketTables
 
 
@@ -106,41 +106,6 @@ def top_sellers_by_gmv(t: MarketTables, n: int = 100) -> DataFrame:
                       F.col("seller_id").alias("user_id"), "country", "gmv", "deals")
 
 
-def _order_bucket(v: F.Column, per_octave: int = 64) -> F.Column:
-    """An integer that grows with ``v``: log-scale buckets, 1/per_octave of an octave wide.
-
-    Negative values sort below zero and zero below positive values; each
-    bucket covers about 1% of its value, so it holds few distinct amounts.
-    """
-    x = v.cast("double")
-    def octaves(y: F.Column) -> F.Column:
-        return F.floor(F.log2(y) * F.lit(per_octave))
-
-    return (F.when(x > 0, F.lit(2_000_000) + octaves(x))
-            .when(x == 0, F.lit(1_000_000))
-            .otherwise(-octaves(-x))).cast("bigint")
-
-
-def prefix_counts(values: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """Distinct values per group with their count ``c`` and ``below``, the rows smaller.
-
-    Two levels, so no task holds a whole group: totals per order bucket are
-    accumulated over the (few thousand) buckets of a group, and rows are then
-    ranked only within their bucket.
-    """
-    d = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("c")).withColumn(
-        "_bucket", _order_bucket(F.col(value)))
-    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(
-        Window.unboundedPreceding, -1)
-    totals = d.groupBy(*keys, "_bucket").agg(F.sum("c").alias("_bc")).withColumn(
-        "_before", F.coalesce(F.sum("_bc").over(earlier), F.lit(0)))
-    within = Window.partitionBy(*keys, "_bucket").orderBy(value).rowsBetween(
-        Window.unboundedPreceding, -1)
-    return d.join(totals.select(*keys, "_bucket", "_before"), [*keys, "_bucket"]).select(
-        *keys, value, "c",
-        (F.col("_before") + F.coalesce(F.sum("c").over(within), F.lit(0))).alias("below"))
-
-
 def seller_gmv_concentration(t: MarketTables, top_share: float = 0.01) -> DataFrame:
     """Per country: users, sellers with GMV, total, top-1% share and Gini over all users.
 

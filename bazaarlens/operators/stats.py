@@ -2,19 +2,16 @@
 
 Exact percentiles at scale. ``percentile``/``median`` keep every distinct
 value of a group in one aggregation buffer, which a group holding a third of
-the rows cannot afford. ``exact_percentile`` instead asks the
-Greenwald-Khanna sketch (``percentile_approx``) for two quantiles a small
-margin either side of the target, so the target order statistics are known to
-lie between them; it counts the rows below the band and collects only the
-band, a fraction ``2 * margin`` of the group. Groups smaller than
-``small_group`` rows are collected whole.
+the rows cannot afford. ``exact_percentile`` counts the rows per distinct value
+first and finds the target rank from running counts, so ties cost nothing and
+no task holds a group.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,79 +20,77 @@ from bazaarlens.functions.expr import count_if, ratio
 DEFAULT_ACCURACY = 10000
 
 
-def _banded_order_statistics(values: DataFrame, keys: list[str], center: float,
-                             ranks: dict[str, callable], accuracy: int,
-                             margin: float, small_group: int,
-                             extra: list[Column] | None = None) -> DataFrame:
-    """Per group, the values at zero-based ranks given as functions of the group size.
+def _order_bucket(v: Column, per_octave: int = 64) -> Column:
+    """An integer that grows with ``v``: log-scale buckets, 1/per_octave of an octave wide.
 
-    ``values`` has the key columns and a non-null double ``_v``. Each rank must
-    lie within one row of ``center * (n - 1)``.
+    Negative values sort below zero and zero below positive values; each
+    bucket covers about 1% of its value, so it holds few distinct amounts.
     """
-    lo_q = max(center - margin, 0.0)
-    hi_q = min(center + margin, 1.0)
-    extra = extra or []
-    extra_names = [f"_x{i}" for i in range(len(extra))]
-    stats = values.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_v", [lo_q, hi_q], accuracy).alias("_q"),
-        *[e.alias(n) for e, n in zip(extra, extra_names)],
-    ).select(
-        *keys, "_n", *extra_names,
-        F.when(F.col("_n") < small_group, F.lit(float("-inf")))
-         .otherwise(F.col("_q")[0]).alias("_lo"),
-        F.when(F.col("_n") < small_group, F.lit(float("inf")))
-         .otherwise(F.col("_q")[1]).alias("_hi"),
-    )
-    in_band = (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
-    banded = values.join(stats, keys).groupBy(*keys, "_n", "_lo", "_hi", *extra_names).agg(
-        count_if(F.col("_v") < F.col("_lo")).alias("_below"),
-        F.sort_array(F.collect_list(F.when(in_band, F.col("_v")))).alias("_band"),
-    )
-    out = [*keys, "_n", *extra_names]
-    for name, rank in ranks.items():
-        idx = rank(F.col("_n")) - F.col("_below") + 1
-        out.append(F.when((idx >= 1) & (idx <= F.size("_band")),
-                          F.element_at("_band", idx.cast("int"))).alias(name))
-    return banded.select(*out)
+    x = v.cast("double")
+    def octaves(y: Column) -> Column:
+        return F.floor(F.log2(y) * F.lit(per_octave))
+
+    return (F.when(x > 0, F.lit(2_000_000) + octaves(x))
+            .when(x == 0, F.lit(1_000_000))
+            .otherwise(-octaves(-x))).cast("bigint")
+
+
+def prefix_counts(values: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Distinct values per group with their count ``c``, ``below``, the rows smaller,
+    and ``n``, the rows of the group.
+
+    Two levels, so no task holds a whole group: totals per order bucket are
+    accumulated over the (few thousand) buckets of a group, and rows are then
+    ranked only within their bucket.
+    """
+    d = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("c")).withColumn(
+        "_bucket", _order_bucket(F.col(value)))
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(
+        Window.unboundedPreceding, -1)
+    totals = d.groupBy(*keys, "_bucket").agg(F.sum("c").alias("_bc")).withColumn(
+        "_before", F.coalesce(F.sum("_bc").over(earlier), F.lit(0))).withColumn(
+        "n", F.sum("_bc").over(Window.partitionBy(*keys)))
+    within = Window.partitionBy(*keys, "_bucket").orderBy(value).rowsBetween(
+        Window.unboundedPreceding, -1)
+    return d.join(totals.select(*keys, "_bucket", "_before", "n"), [*keys, "_bucket"]).select(
+        *keys, value, "c", "n",
+        (F.col("_before") + F.coalesce(F.sum("c").over(within), F.lit(0))).alias("below"))
 
 
 def exact_percentile(df: DataFrame, keys: list[str], value: str | Column, p: float,
-                     alias: str = "percentile", accuracy: int = DEFAULT_ACCURACY,
-                     margin: float | None = None, small_group: int = 4096,
-                     extra: dict[str, Column] | None = None) -> DataFrame:
+                     alias: str = "percentile", extra: dict[str, Column] | None = None) -> DataFrame:
     """Exact percentile per group, interpolating linearly at position (n - 1) * p.
 
     Nulls are ignored; groups with no values are absent. Returns the keys, the
-    count ``n``, ``alias`` and any ``extra`` aggregates of the value column
-    ``_v``, computed in the same pass as the sketch bounds.
+    count ``n``, ``alias`` and any ``extra`` aggregates over the distinct values
+    ``_v``, such as their minimum.
     """
-    margin = margin if margin is not None else 10.0 / accuracy
     v = F.col(value) if isinstance(value, str) else value
     values = df.select(*keys, v.cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    pos = lambda n: (n - 1).cast("double") * F.lit(p)
+    position = (F.col("n") - 1).cast("double") * F.lit(p)
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((F.col("below") <= rank) & (rank < F.col("below") + F.col("c")), F.col("_v")))
+
     extra = extra or {}
-    picked = _banded_order_statistics(
-        values, keys, p,
-        {"_a": lambda n: F.floor(pos(n)), "_b": lambda n: F.ceil(pos(n))},
-        accuracy, margin, small_group, list(extra.values()))
-    frac = pos(F.col("_n")) - F.floor(pos(F.col("_n")))
-    return picked.select(*keys, F.col("_n").alias("n"),
-                         (F.col("_a") + frac * (F.col("_b") - F.col("_a"))).alias(alias),
-                         *[F.col(f"_x{i}").alias(name) for i, name in enumerate(extra)])
+    picked = prefix_counts(values, keys, "_v").groupBy(*keys, "n").agg(
+        at(F.floor(position)).alias("_a"), at(F.ceil(position)).alias("_b"),
+        *[column.alias(name) for name, column in extra.items()])
+    part = position - F.floor(position)
+    return picked.select(*keys, "n", (F.col("_a") + part * (F.col("_b") - F.col("_a"))).alias(alias), *extra)
 
 
 def exact_median(df: DataFrame, keys: list[str], value: str | Column,
-                 alias: str = "median", **kw) -> DataFrame:
+                 alias: str = "median") -> DataFrame:
     """Exact median per group: the mean of the two middle values for an even count."""
-    return exact_percentile(df, keys, value, 0.5, alias, **kw)
+    return exact_percentile(df, keys, value, 0.5, alias)
 
 
 def summary_with_median(df: DataFrame, keys: list[str], value: str,
                         count_name: str, prefix: str) -> DataFrame:
     """Per group: count, min, exact median and max of a non-null double column."""
-    med = exact_median(df, keys, value, f"median_{prefix}",
-                       extra={f"min_{prefix}": F.min("_v"), f"max_{prefix}": F.max("_v")})
+    med = exact_percentile(df, keys, value, 0.5, f"median_{prefix}",
+                           extra={f"min_{prefix}": F.min("_v"), f"max_{prefix}": F.max("_v")})
     return med.select(*keys, F.col("n").alias(count_name), f"min_{prefix}",
                       f"median_{prefix}", f"max_{prefix}")
 
@@ -290,12 +285,13 @@ def histogram(df: DataFrame, value: str, bins: int = 10) -> DataFrame:
     """Equal-width bins from min to max, the last bin closed; one bin for constant input."""
     v = df.select(F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
     bounds = v.agg(F.min("v").alias("lo"), F.max("v").alias("hi"), F.count(F.lit(1)).alias("n"))
-    width = (F.col("hi") - F.col("lo")) / F.lit(bins)
+    # The same edges as those returned, so an amount on an edge lies in the bin it opens.
+    edges = [F.col("lo") + F.lit(i) * (F.col("hi") - F.col("lo")) / F.lit(bins) for i in range(1, bins)]
     nbins = F.when(F.col("hi") > F.col("lo"), F.lit(bins)).otherwise(F.lit(1))
     # One-row bounds: the broadcast is bounded by construction.
     counted = with_scalars(v, bounds).select(
         F.when(F.col("hi") > F.col("lo"),
-               F.least(F.floor((F.col("v") - F.col("lo")) / width) + 1, F.lit(bins)))
+               1 + sum(F.when(F.col("v") >= edge, 1).otherwise(0) for edge in edges))
          .otherwise(F.lit(1)).cast("int").alias("bin")).groupBy("bin").count()
     all_bins = bounds.where(F.col("n") > 0).select(
         "lo", "hi", F.explode(F.sequence(F.lit(1), nbins)).alias("bin"))

@@ -7,6 +7,8 @@ columns and pushes filters into each scan.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from bazaarlens.sources.schema import TABLE_COLUMNS, schema_of
@@ -16,6 +18,27 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def snapshot_id(spark: SparkSession, root: str, names: tuple[str, ...] = tuple(TABLE_COLUMNS)) -> str:
+    """A short id of the files that hold the tables: their names, sizes and times.
+
+    New data in the same folder gets a new id; unchanged data keeps its own.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    seen = hashlib.sha1()
+    for name in names:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            continue
+        files = fs.listFiles(path, True)
+        found = []
+        while files.hasNext():
+            file = files.next()
+            found.append(f"{name}/{file.getPath().getName()} {file.getLen()} {file.getModificationTime()}")
+        seen.update("\n".join(sorted(found)).encode())
+    return seen.hexdigest()[:12]
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One table read with its declared schema."""
     return spark.read.schema(schema_of(name)).parquet(table_path(root, name))

@@ -44,13 +44,18 @@ def instant_to_wall(c: Column) -> Column:
 
 def read_table_stream(spark: SparkSession, folder: str, table: str,
                       files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream of one table: ``{folder}/{table}.parquet`` or files in ``{folder}/{table}/``."""
+    """A file stream of one table.
+
+    The table is a folder of part files, ``{folder}/{table}.parquet`` or
+    ``{folder}/{table}``, or a single file ``{folder}/{table}.parquet``.
+    """
     reader = spark.readStream.schema(schema_of(table))
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     folder = folder.rstrip("/")
-    if _is_dir(spark, f"{folder}/{table}"):
-        return reader.parquet(f"{folder}/{table}")
+    for parts in (f"{folder}/{table}.parquet", f"{folder}/{table}"):
+        if _is_dir(spark, parts):
+            return reader.parquet(parts)
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
 
 
@@ -123,19 +128,20 @@ def stream_hourly_event_counts(spark: SparkSession, events: DataFrame, sink: str
 
 
 def stream_tracking_coverage(spark: SparkSession, events: DataFrame, users: DataFrame,
-                             sink: str, checkpoint: str,
-                             lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Per event type: distinct events and distinct known users, kept current."""
-    known = users.select("user_id").distinct().withColumn("known", F.lit(True))
-    per_user = (dedup_events(events, lateness)
-                .join(known, "user_id", "left")
-                .groupBy("event_type", "user_id")
-                .agg(F.count(F.lit(1)).alias("events"), F.max("known").alias("known")))
+                             sink: str, checkpoint: str) -> DataFrame:
+    """Per event type: distinct events and distinct known users, kept current.
+
+    Every late row counts: the ids of all events seen are kept as state, without
+    a watermark. Users are joined to the counts, not to the events.
+    """
+    per_user = (events.dropDuplicates(["event_id"]).groupBy("event_type", "user_id")
+                .agg(F.count(F.lit(1)).alias("events")))
     run_to_completion(per_user.writeStream.outputMode("update")
                       .foreachBatch(changelog_writer(sink))
                       .option("checkpointLocation", checkpoint))
+    known = users.select("user_id").distinct().withColumn("known", F.lit(True))
     current = read_changelog(spark, sink, ["event_type", "user_id"],
-                             ["event_type", "user_id", "events", "known"])
+                             ["event_type", "user_id", "events"]).join(known, "user_id", "left")
     agg = current.groupBy("event_type").agg(
         F.sum("events").cast("bigint").alias("events"),
         F.count(F.when(F.col("known"), F.lit(1))).alias("users"))
@@ -149,7 +155,6 @@ def stream_user_journey(spark: SparkSession, events: DataFrame, users: DataFrame
     """Per-user onboarding flags kept current as events arrive; users without events get zeros."""
     types = [e for _, e in ONBOARDING_STEPS]
     flags = (events.where(F.col("event_type").isin(types))
-             .join(users.select("user_id").distinct(), "user_id", "inner")
              .groupBy("user_id")
              .agg(*[F.max(F.when(F.col("event_type") == e, F.lit(1)).otherwise(F.lit(0)))
                     .alias(name) for name, e in ONBOARDING_STEPS]))

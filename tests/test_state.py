@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from bazaarlens.operators import events, funnels, quality
 from bazaarlens.sources import ingest, load
 from bazaarlens.sources.schema import schema_of
+from bazaarlens.sources.tables import snapshot_id
 from bazaarlens.streaming import streams
 
 from tables import day, frames
@@ -151,3 +152,50 @@ def test_moderation_backlog_stream_resumes_its_counts(spark, scratch):
         result = streams.stream_moderation_backlog(spark, stream, f"{scratch}/sink", f"{scratch}/ck")
     got = {r.flag_reason: tuple(r)[1:] for r in result.collect()}
     assert got == {"DUPLICATE": (3, 2, 0, 66.67), "FRAUD_SUSPECT": (1, 0, 1, 0.0)}
+
+
+def test_streams_read_tables_stored_as_a_file_or_as_a_folder(spark, scratch):
+    rows = [(i, i % 3, "user_registered", day(i % 4)) for i in range(20)]
+    rows.append((50, 1, "app_opened", day(-10)))  # ten days late
+    users = spark.createDataFrame([(i, day(0), "UA", 1, None) for i in range(3)], schema_of("users"))
+    _events(spark, rows).repartition(4).write.parquet(f"{scratch}/folder/clickstream_events.parquet")
+    _events(spark, rows).coalesce(1).write.parquet(f"{scratch}/one")
+    part = next(f for f in os.listdir(f"{scratch}/one") if f.endswith(".parquet"))
+    os.makedirs(f"{scratch}/file")
+    os.rename(f"{scratch}/one/{part}", f"{scratch}/file/clickstream_events.parquet")
+    results = []
+    for kind in ("file", "folder"):
+        def read():
+            return streams.read_table_stream(spark, f"{scratch}/{kind}", "clickstream_events")
+
+        def paths(name):
+            return f"{scratch}/{kind}-{name}", f"{scratch}/{kind}-{name}-checkpoint"
+
+        results.append([sorted(map(tuple, df.collect())) for df in (
+            streams.stream_clickstream_ingest(spark, read(), *paths("ingest")),
+            streams.stream_hourly_event_counts(spark, read(), *paths("hourly")),
+            streams.stream_tracking_coverage(spark, read(), users, *paths("coverage")),
+            streams.stream_user_journey(spark, read(), users, *paths("journey")))])
+    assert results[0] == results[1]
+    assert [r[:3] for r in results[0][2]] == [("app_opened", 1, 1), ("user_registered", 20, 3)]
+
+
+def test_new_files_in_a_folder_are_a_new_snapshot(spark, scratch):
+    path = f"{scratch}/clickstream_events.parquet"
+    _events(spark, [(1, 1, "app_opened", day(1))]).write.parquet(path)
+    first = snapshot_id(spark, scratch)
+    assert snapshot_id(spark, scratch) == first
+    _events(spark, [(2, 1, "app_opened", day(1))]).write.mode("overwrite").parquet(path)
+    assert snapshot_id(spark, scratch) != first
+
+
+def test_merges_keep_earlier_rows_without_success_markers(spark, scratch):
+    spark.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    try:
+        for i in (1, 2):
+            merged = events.merge_latest(
+                spark, _events(spark, [(i, 1, "app_opened", day(1))]), f"{scratch}/target", "event_id",
+                events.event_order(), schema_of("clickstream_events"))
+        assert sorted(r.event_id for r in merged.collect()) == [1, 2]
+    finally:
+        spark.conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")

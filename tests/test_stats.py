@@ -17,11 +17,11 @@ def _pdf_rows(spark, groups):
 def test_exact_percentile_matches_numpy_on_a_large_skewed_group(spark):
     rng = np.random.default_rng(7)
     groups = {"hot": rng.exponential(5.0, 20000).round(3), "small": rng.normal(0, 1, 7),
-              "ties": np.repeat([1.0, 2.0, 3.0], [5000, 1, 4000])}
+              "ties": np.repeat([-1.0, 2.0, 3.0], [6000, 1, 4000])}
     df = _pdf_rows(spark, groups).repartition(6)
     for p in (0.25, 0.5, 0.75, 0.99):
         got = {r.g: r.percentile for r in stats.exact_percentile(
-            df, ["g"], "v", p, small_group=100).collect()}
+            df, ["g"], "v", p).collect()}
         for g, vals in groups.items():
             assert got[g] == pytest.approx(float(np.quantile(vals, p)), abs=1e-9), (g, p)
 
@@ -107,3 +107,10 @@ def test_correlation_is_null_for_constant_or_single_pairs(spark):
     line = spark.createDataFrame([(1.0, 2.0), (2.0, 4.1), (3.0, 6.0)], "x double, y double")
     assert stats.correlation(line, "x", "y").collect()[0].correlation == pytest.approx(
         float(np.corrcoef([1, 2, 3], [2, 4.1, 6])[0, 1]))
+
+
+def test_an_amount_on_a_bin_edge_lies_in_the_bin_it_opens(spark):
+    df = spark.createDataFrame([(9.66,), (151.76,), (212.66,)], "amount double")
+    rows = stats.histogram(df, "amount").collect()
+    assert sorted(r.bin for r in rows if r.deals) == [1, 8, 10]
+    assert next(r.lower for r in rows if r.bin == 8) <= 151.76
