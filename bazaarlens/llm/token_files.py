@@ -16,7 +16,7 @@ from __future__ import annotations
 import os
 import uuid
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache, partial
 
 import numpy as np
@@ -32,16 +32,19 @@ from bazaarlens.session import ensure_checkpoint_dir, stored
 FILES = "part long, ids_file string, docs_file string, n_tokens long"
 DOCUMENTS = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64())])
 SPANS = "doc_id long, start long, n_tokens long, ids_crc32 long"
-#: Words kept with their ids by each Python worker.
-CACHED_WORDS = 200_000
+#: Words kept with their ids by each Python worker: at most, and after making room.
+#: The first ones stay, since frequent words come early.
+CACHED_WORDS, KEPT_WORDS = 300_000, 150_000
+#: Marks that are tokens of their own after a letter.
+MARKS = b".,;:!?"
 
 
 @lru_cache(maxsize=2)
 def word_encoder(tokenizer_json: str, dtype: str) -> Callable[[bytes], bytes]:
     """A function from a text to its ids as bytes, for tokenizers that never join words.
 
-    No token of such a tokenizer spans white space, so each distinct word is
-    encoded once and its ids are reused.
+    No token of such a tokenizer spans white space or joins a letter to a mark, so
+    each distinct word is encoded once, without a mark at its end, and reused.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
@@ -49,16 +52,26 @@ def word_encoder(tokenizer_json: str, dtype: str) -> Callable[[bytes], bytes]:
     tokenizer = Tokenizer.from_str(tokenizer_json)
     known: dict[bytes, bytes] = {}
 
+    def learn(words: Iterable[bytes]) -> None:
+        words = list(words)
+        encodings = tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words],
+                                                add_special_tokens=False)
+        known.update((w, np.array(e.ids, dtype).tobytes()) for w, e in zip(words, encodings))
+
+    learn(MARKS[i:i + 1] for i in range(len(MARKS)))
+
     def encode(text: bytes) -> bytes:
         words = text.split()
-        new = list(set(words).difference(known))
+        new = set(words).difference(known)
         if new:
             if len(known) > CACHED_WORDS:
-                known.clear()
-                new = list(set(words))
-            encodings = tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new],
-                                                    add_special_tokens=False)
-            known.update((w, np.array(e.ids, dtype).tobytes()) for w, e in zip(new, encodings))
+                for word in list(known)[KEPT_WORDS:]:
+                    del known[word]
+                new = set(words).difference(known)
+            marked = [w for w in new if w[-1] in MARKS and w[-2:-1].isalpha()]
+            plain = new.difference(marked).union(w[:-1] for w in marked).difference(known)
+            learn(plain)
+            known.update((w, known[w[:-1]] + known[w[-1:]]) for w in marked)
         return b"".join(map(known.__getitem__, words))
 
     return encode
