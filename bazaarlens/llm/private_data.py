@@ -44,11 +44,13 @@ NUMBER = re.compile(
     r"|(?P<card>(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-]))"
     r"|(?P<phone>\+\d{1,3}(?:[ .-]?\(?\d{2,4}\)?){2,5}(?!\w)|\(\d{3}\) ?\d{3}-\d{4}(?!\w)"
     r"|(?<![\w-])\d{3}[-.]\d{3}[-.]\d{4}(?![\w-])|(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))")
+#: A quoted secret ends at the next quotation mark or space, another one at the first other mark.
 SECRET = re.compile(r"(?P<mark>\bAKIA|\bASIA|\bghp_|\bsk-|(?i:\b(?:password|passwd|secret|token|api_?key))"
-                    r"\s?[=:]\s?)(?P<secret>[\w+/-]{8,})")
+                    r"[\"']?\s?[=:]\s?)(?P<quote>[\"'`“”„‘«])?"
+                    r"(?P<secret>(?(quote)[^\s\"'`“”’»]{8,}|[\w+/-]{8,}))")
 NAME = re.compile(r"\b([A-ZА-Я][a-zа-я]+)(?= ([A-ZА-Я][^\W\d_]{2,}))")
 #: What every number or secret contains.
-HINT = re.compile(r"\d\d\d|\d\.\d|[=:]\s?[\w+/-]{8}|AKIA|ASIA|ghp_|sk-")
+HINT = re.compile(r"\d\d\d|\d\.\d|[=:]\s?\S{8}|AKIA|ASIA|ghp_|sk-")
 #: Endings that tell gender or origin in surnames and stay as they are.
 ENDING = re.compile(r"(?:ова|ева|ина|ая|ов|ев|ин|ий|енко|son|sen|ez)$")
 
@@ -118,7 +120,7 @@ class Surrogates:
         return country + self.scrambled(value[len(country):], "phone")
 
     def secret(self, match: re.Match) -> str:
-        return match["mark"] + self.scrambled(match["secret"], "secret")
+        return match["mark"] + (match["quote"] or "") + self.scrambled(match["secret"], "secret")
 
     def surname(self, name: str) -> str:
         """A surname with the same ending; one that would read as another ending is passed over."""

@@ -123,6 +123,18 @@ def test_surrogates_keep_kind_identity_and_distinctness(spark):
         [(t, 0) for t, _ in rows], key=str)
 
 
+@pytest.mark.parametrize("case", [str.lower, str.upper])
+def test_quoted_secrets_are_replaced(case):
+    # These secrets are made up for the test.
+    surrogates, value = Surrogates(b"key"), case("b7db7aa4cafefc78305")
+    for before, after in (('token = "', '" x'), ("password='", "'"), ('{"api_key": "', '"}'), ("secret: “", "”!!"),
+                          ("token=", " x")):
+        out, n = replace_entities(case(before) + value + after, surrogates)
+        assert (out, n) == (case(before) + surrogates.scramble(value, "secret") + after, 1)
+    out, n = replace_entities('password = "p$w!kd#longer"', surrogates)
+    assert n == 1 and "kd#longer" not in out
+
+
 def test_address_parts_rules_and_model(spark):
     cases = {
         "https://M.Example.com/en/1?q=/x#y": ("m.example.com", "/en/1", "example.com/en/", "block"),
