@@ -6,18 +6,26 @@ Ties go to the piece that starts first, a character outside the vocabulary costs
 ten points more than the worst piece, and it counts as its UTF-8 bytes: the rules
 that unigram tokenizers with byte fallback follow. Text is split before every
 space, so each distinct word is segmented once per worker while it is remembered.
+
+Scores must be log probabilities. The scores of a BPE vocabulary are merge ranks,
+so ``train`` estimates the probabilities of its pieces from a corpus.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import partial
+from itertools import chain
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaarlens.llm.text import as_bytes, documents
+from bazaarlens.session import stored
 
 SPACE = "\u2581"
 UNKNOWN_PENALTY = 10.0
@@ -34,6 +42,46 @@ def load_vocabulary(model_file: str) -> list[tuple[str, float]]:
             if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
 
 
+def _count_uses(batches: Iterator[pa.RecordBatch], vocabulary: list[tuple[str, float]]
+                ) -> Iterator[pa.RecordBatch]:
+    """How often the best segmentations of counted words use each piece."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer, models
+
+    tokenizer = Tokenizer(models.Unigram([("<unk>", 0.0), *vocabulary], 0, False))
+    uses = np.zeros(len(vocabulary) + 1, np.int64)
+    for batch in batches:
+        words = [SPACE + w.decode("utf-8", "replace") for w in batch.column("word").to_pylist()]
+        found = [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        times = np.repeat(batch.column("n").to_numpy(), list(map(len, found)))
+        np.add.at(uses, np.fromiter(chain.from_iterable(found), np.int64, len(times)), times)
+    pieces = np.flatnonzero(uses[1:])
+    yield pa.record_batch([pa.array(pieces), pa.array(uses[1:][pieces])], names=["piece", "n"])
+
+
+def train(docs: DataFrame, pieces: list[str], text: str = "text", rounds: int = 4
+          ) -> list[tuple[str, float]]:
+    """The pieces with their log probabilities in the best segmentations of all texts.
+
+    Probabilities start equal; each round segments every distinct word with the
+    last ones and counts the pieces. A piece that is never used counts as half a use.
+    """
+    # A space at the start of a text is the one that every text gets there.
+    plain = F.regexp_replace(F.translate(text, SPACE, " "), "^ ", "")
+    words = stored(docs.where(F.length(text) > 0).select(F.explode(F.split(plain, " ")).alias("word"))
+                   .groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+                   .select(F.col("word").cast("binary").alias("word"), "n"), "word-counts")
+    scores = np.full(len(pieces), -np.log(len(pieces)))
+    for _ in range(rounds):
+        vocabulary = list(zip(pieces, scores.tolist()))
+        used = words.mapInArrow(partial(_count_uses, vocabulary=vocabulary), "piece long, n long") \
+            .groupBy("piece").agg(F.sum("n").alias("n")).toPandas()
+        uses = np.full(len(pieces), 0.5)
+        uses[used.piece.to_numpy(np.int64)] += used.n.to_numpy(np.float64)
+        scores = np.log(uses / uses.sum())
+    return list(zip(pieces, scores.tolist()))
+
+
 class PieceCounter:
     """Number of pieces in the best segmentation of a text."""
 
@@ -93,6 +141,10 @@ def count_tokens(docs: DataFrame, vocabulary: list[tuple[str, float]], text: str
 
 
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tokens of every document under the vocabulary in the folder that TOKENIZER_DIR names."""
-    vocabulary = load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    return count_tokens(documents(spark, tables_dir), vocabulary).select("doc_id", "n_tokens")
+    """Tokens of every document under a unigram model of the pieces in TOKENIZER_DIR's folder.
+
+    The probabilities of the pieces come from the same documents.
+    """
+    docs = documents(spark, tables_dir)
+    pieces = [p for p, _ in load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))]
+    return count_tokens(docs, train(docs, pieces)).select("doc_id", "n_tokens")

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from bazaarlens.llm import language, mixing, url_filter
 from bazaarlens.llm.private_data import Surrogates, replace_entities, replace_private_data
-from bazaarlens.llm.token_counts import SPACE, PieceCounter, load_vocabulary
+from bazaarlens.llm.token_counts import (SPACE, PieceCounter, document_token_counts, load_vocabulary,
+                                           train)
 from bazaarlens.llm.token_files import default_tokenizer, read_documents, write_sequences
 from bazaarlens.session import stored
 
@@ -80,6 +81,20 @@ def test_token_counts_equal_those_of_the_tokenizer(odd_texts):
         assert count(text) == len(tokenizer.encode(text).ids), text
 
 
+def test_token_counts_rest_on_probabilities_of_the_pieces(spark, data_dir):
+    from sentencepiece import SentencePieceProcessor
+
+    model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet")
+    vocabulary = train(docs, [piece for piece, _ in load_vocabulary(model_file)])
+    assert sum(np.exp([score for _, score in vocabulary])) == pytest.approx(1)
+    merges = SentencePieceProcessor(model_file=model_file)
+    sentence = "The quick brown fox jumps over the lazy dog, and then it goes home to sleep."
+    assert PieceCounter(vocabulary)(sentence) <= 1.2 * len(merges.encode(sentence))
+    counted = document_token_counts(spark, f"{data_dir}/sf0.001").agg(F.sum("n_tokens")).first()[0]
+    assert counted == pytest.approx(sum(len(merges.encode(r.text or "")) for r in docs.collect()), rel=0.05)
+
+
 def test_token_files_give_back_every_document(spark, odd_texts, scratch):
     from tokenizers import Tokenizer
 
