@@ -1,8 +1,9 @@
 """Quality rules: repetition inside a document and lines repeated across a host.
 
 Sites print the same lines (menus, notices, footers) on many pages. Lines are
-normalised and hashed; a line found in more than a share of a host's documents
-is removed from them, and a document that has lost most of its words is
+normalised and hashed; a line found in more than a share of a host's documents, or
+in more than a fixed number of them however large the host is, is removed from
+them, and a document that has lost most of its words is
 rejected. Documents of a host with equal texts count once, so copies do not make
 their own lines look like page furniture, and each such line stays in one
 document, so a passage never vanishes from the corpus.
@@ -76,8 +77,8 @@ def _lines(text: str, host: str) -> Column:
         line_key(line, host).alias("line"), count_words(line).alias("words"))), lambda x: x.words > 0)
 
 
-def frequent_lines(docs: DataFrame, host: str, text: str, max_share: float, min_documents: int
-                   ) -> DataFrame:
+def frequent_lines(docs: DataFrame, host: str, text: str, max_share: float, min_documents: int,
+                   max_documents: int) -> DataFrame:
     """(document, line, words) of the lines to remove; document hashes host and text."""
     document = F.xxhash64(host, text)
     # Equal texts of a host meet here and count once.
@@ -91,14 +92,16 @@ def frequent_lines(docs: DataFrame, host: str, text: str, max_share: float, min_
     counts = found.groupBy("host", "line").agg(F.count(F.lit(1)).alias("n"),
                                                F.min("document").alias("keeper"))
     frequent = counts.where(F.col("n") >= min_documents).join(sizes, "host") \
-        .where(F.col("n") > F.col("n_host") * max_share).select("line", "keeper")
+        .where((F.col("n") > max_documents) | (F.col("n") > F.col("n_host") * max_share)) \
+        .select("line", "keeper")
     return found.join(frequent, "line").where(F.col("document") != F.col("keeper")) \
         .select("document", "line", "words")
 
 
 def filter_documents(docs: DataFrame, host: str = "source", text: str = "text",
-                     max_share: float = 0.05, min_documents: int = 10, min_words: int = 10,
-                     min_left: float = 0.5, max_repeated_percent: int = 20) -> DataFrame:
+                     max_share: float = 0.05, min_documents: int = 10, max_documents: int = 10,
+                     min_words: int = 10, min_left: float = 0.5, max_repeated_percent: int = 20
+                     ) -> DataFrame:
     """Add the text statistics, ``base_failed``, ``kept`` and ``removed_lines`` to each document.
 
     ``base_failed``: under ``min_words`` words, or over ``max_repeated_percent`` % of them
@@ -113,7 +116,7 @@ def filter_documents(docs: DataFrame, host: str = "source", text: str = "text",
     described = docs.withColumns({"_document": F.xxhash64(host, text),
                                   "_stats": F.pandas_udf(text_statistics, STATISTICS)(as_bytes(text))}) \
         .withColumns({name: F.col(f"_stats.{name}") for name in names}).drop("_stats")
-    lost = frequent_lines(docs, host, text, max_share, min_documents) \
+    lost = frequent_lines(docs, host, text, max_share, min_documents, max_documents) \
         .groupBy(F.col("document").alias("_document")).agg(
         F.sum("words").alias("_lost"), F.collect_set("line").alias("removed_lines"))
     left = F.col("n_words") - F.coalesce(F.col("_lost"), F.lit(0))

@@ -118,6 +118,20 @@ def test_quality_rules_remove_page_furniture_and_keep_clean_documents(spark):
     assert rows[35].base_failed and rows[35].n_repeat_words == 80
 
 
+def test_large_hosts_lose_lines_that_few_of_their_documents_share(spark):
+    rng = random.Random(7)
+    body = lambda n: " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(n))
+    notice = "These ten words stand at the end of some pages"
+    texts = [f"{body(40)}\n{notice}" for _ in range(12)] + [f"{notice}\n{body(5)}" for _ in range(2)]
+    texts += [f"{body(40)}\n{body(6)}" for _ in range(400)]
+    docs = table(spark, texts).replace("s1", "s0", ["source"])
+    rows = {r.doc_id: r for r in filter_documents(docs).withColumn(
+        "clean", without_lines("text", "source", "removed_lines")).collect()}
+    assert sum(notice in r.clean for r in rows.values()) == 1
+    assert all(rows[i].kept for i in range(12)) and sum(rows[i].kept for i in (12, 13)) <= 1
+    assert all(rows[i].kept and rows[i].clean == texts[i] for i in range(14, len(texts)))
+
+
 def test_leaks_are_found_despite_edits(spark):
     rng = random.Random(4)
     items = [" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(30)) for _ in range(5)]
