@@ -50,7 +50,7 @@ SECRET = re.compile(r"(?P<mark>\bAKIA|\bASIA|\bghp_|\bsk-|(?i:\b(?:password|pass
                     r"(?P<secret>(?(quote)[^\s\"'`“”’»]{8,}|[\w+/-]{8,}))")
 NAME = re.compile(r"\b([A-ZА-Я][a-zа-я]+)(?= ([A-ZА-Я][^\W\d_]{2,}))")
 #: What every number or secret contains.
-HINT = re.compile(r"\d\d\d|\d\.\d|[=:]\s?\S{8}|AKIA|ASIA|ghp_|sk-")
+HINT = re.compile(r"\+\d|\d[ .-]?\d[ .-]?\d|\(\d|[=:]\s?\S{8}|AKIA|ASIA|ghp_|sk-")
 #: Endings that tell gender or origin in surnames and stay as they are.
 ENDING = re.compile(r"(?:ова|ева|ина|ая|ов|ев|ин|ий|енко|son|sen|ez)$")
 

@@ -150,6 +150,13 @@ def test_quoted_secrets_are_replaced(case):
     assert n == 1 and "kd#longer" not in out
 
 
+@pytest.mark.parametrize("number", ["+45 12 34 56 78", "+45-12-34-56-78", "4 0 4 1 8 9 4 9 7 4 6 0 8 7 9 5", "1.2.3.4"])
+def test_numbers_are_replaced_without_other_entities(number):
+    # These numbers are made up for the test.
+    out, n = replace_entities(f"Call {number} now", Surrogates(b"key"))
+    assert n == 1 and number not in out
+
+
 def test_address_parts_rules_and_model(spark):
     cases = {
         "https://M.Example.com/en/1?q=/x#y": ("m.example.com", "/en/1", "example.com/en/", "block"),
