@@ -31,7 +31,31 @@ FIRST_NAMES = (
     "Анна Галина Екатерина Елена Ирина Мария Наталья Оксана Ольга Светлана Татьяна Юлия",
     "Александр Алексей Андрей Богдан Владимир Дмитрий Иван Михаил Николай Олег Сергей Тарас",
 )
-NAME_GROUPS = tuple(tuple(names.split()) for names in FIRST_NAMES)
+#: More first names, in the same order of groups.
+MORE_NAMES = (
+    "Abigail Agnes Alexandra Amanda Amelia Amy Andrea Angela Anita Anne Antonia Ashley Astrid Beatrice Birgit "
+    "Brenda Brigitte Camille Carla Carmen Carol Carolina Catherine Cecilia Chloe Christina Christine Claudia "
+    "Cynthia Deborah Denise Diana Donna Dorothy Eleanor Elena Ellen Eva Fatima Fiona Florence Francesca Gabriela "
+    "Giulia Hannah Heather Heidi Helen Helga Ingrid Irene Isabel Isabella Jacqueline Jane Janet Jasmine Joan "
+    "Joanna Johanna Judith Karen Kathleen Kimberly Kristin Lauren Lena Lisa Louise Lucia Lucy Magdalena Marie "
+    "Marta Martha Megan Melissa Mercedes Michelle Monica Monika Nancy Natalie Nicole Nina Pamela Paula Petra "
+    "Priya Rachel Rebecca Renate Rosa Ruth Samantha Sabine Sandra Sharon Silvia Simone Sofia Stefanie Stephanie "
+    "Teresa Theresa Ursula Valentina Vanessa Vera Veronica Yasmin Yvonne Zoe Agnieszka Katarzyna Małgorzata",
+    "Aaron Adam Adrian Ahmed Alan Albert Alejandro Alfred Ali Andreas Andrzej Anthony Antonio Arthur Benjamin "
+    "Bernard Bernd Brian Bruce Bruno Carl Carlos Christian Claude Dennis Diego Dieter Dmitri Donald Douglas Eduardo "
+    "Emil Eric Erik Ernst Eugene Felix Fernando Francisco Frank Franz Frederick Friedrich Gary Gerald Gerhard "
+    "Giovanni Giuseppe Günter Gregory Hans Harold Harry Hassan Heinrich Helmut Hugo Ian Ibrahim Ivan Jack Jacob "
+    "Jakob Jan Jason Javier Jean Jeffrey Jonathan Jorge Josef José Joshua Juan Jürgen Justin Karl Keith Kenneth "
+    "Kevin Klaus Krzysztof Lars Laurent Leo Leon Louis Luca Lucas Luis Lukas Manuel Marco Mario Mark Markus Martin "
+    "Mateusz Max Michel Miguel Mohamed Mohammed Nathan Otto Pablo Pedro Philip Philippe Pierre Piotr Rafael Raj "
+    "Raymond Roger Roland Ronald Ryan Samuel Scott Sebastian Simon Stefan Steven Sven Thierry Timothy Tobias "
+    "Tomasz Vincent Walter Werner Wolfgang",
+    "Алина Алла Анастасия Валентина Валерия Вера Вероника Виктория Дарья Евгения Ксения Лариса Людмила Марина "
+    "Надежда Нина Полина Раиса Софья Тамара Олена Наталія Катерина Юлія Марія",
+    "Анатолий Андрій Антон Артём Борис Вадим Валерий Василий Виктор Виталий Вячеслав Геннадий Георгий Григорий "
+    "Денис Евгений Игорь Илья Кирилл Константин Леонид Максим Павел Пётр Роман Руслан Степан Юрий Володимир Петро",
+)
+NAME_GROUPS = tuple(tuple(f"{a} {b}".split()) for a, b in zip(FIRST_NAMES, MORE_NAMES))
 
 #: Characters that may stand for each other.
 CLASSES = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ",
@@ -48,7 +72,19 @@ NUMBER = re.compile(
 SECRET = re.compile(r"(?P<mark>\bAKIA|\bASIA|\bghp_|\bsk-|(?i:\b(?:password|passwd|secret|token|api_?key))"
                     r"[\"']?\s?[=:]\s?)(?P<quote>[\"'`“”„‘«])?"
                     r"(?P<secret>(?(quote)[^\s\"'`“”’»]{8,}|[\w+/-]{8,}))")
-NAME = re.compile(r"\b([A-ZА-Я][a-zа-я]+)(?= ([A-ZА-Я][^\W\d_]{2,}))")
+CAPITAL = "".join(c for c in map(chr, range(0x530)) if c.isupper())
+WORD = rf"[{CAPITAL}](?:['’][{CAPITAL}])?[^\W\d_]+(?:-[{CAPITAL}][^\W\d_]+)*"
+#: A first name and its surname, perhaps with an initial or particles between them.
+NAME = re.compile(rf"\b({WORD})(?= (?:[{CAPITAL}]\. )?(?:(?:van|von|de|der|den|del|da|di|la|du) ){{0,3}}"
+                  rf"(?=\w['’]?[^\W\d_]{{2}})({WORD}))")
+#: Words that only a person's name follows: forms of address, and introductions.
+TITLED = re.compile(rf"\b(?:(?:Mr|Mrs|Ms|Dr|Prof)\.?|Miss|Herrn?|Frau|Monsieur|Madame|Mme|Señora?|Sra?\.|"
+                    rf"господин|госпожа|пан|пані) (?:({WORD}) )?({WORD})")
+INTRODUCED = re.compile(rf"\b(?i:my name is|mein Name ist|ich heiße|je m['’]appelle|me llamo|mi nombre es|"
+                        rf"меня зовут|мене звати) ({WORD})(?: ({WORD}))?")
+#: Offices that stand after a form of address in place of a name.
+OFFICES = frozenset("President Speaker Chairman Minister Secretary Doktor Professor Präsident Präsidentin "
+                    "Bundeskanzler Bundeskanzlerin Président Ministre Presidente Ministro".split())
 #: What every number or secret contains.
 HINT = re.compile(r"\+\d|\d[ .-]?\d[ .-]?\d|\(\d|[=:]\s?\S{8}|AKIA|ASIA|ghp_|sk-")
 #: Endings that tell gender or origin in surnames and stay as they are.
@@ -122,6 +158,15 @@ class Surrogates:
     def secret(self, match: re.Match) -> str:
         return match["mark"] + (match["quote"] or "") + self.scrambled(match["secret"], "secret")
 
+    def first_name(self, name: str) -> str:
+        """Another name of the group; an unlisted name gets a surrogate that is unlisted too."""
+        if name in self.first_names:
+            return self.first_names[name]
+        name = self.scrambled(name, "first name")
+        while name in self.first_names:
+            name = self.scrambled(name, "first name")
+        return name
+
     def surname(self, name: str) -> str:
         """A surname with the same ending; one that would read as another ending is passed over."""
         cut = _ending(name)
@@ -152,9 +197,11 @@ def replace_entities(text: str, surrogates: Surrogates) -> tuple[str, int]:
         text, m = NUMBER.subn(surrogates.numeric, text)
         found += n + m
     names = [(first, last) for first, last in NAME.findall(text) if first in surrogates.first_names]
+    names += [name for pattern in (TITLED, INTRODUCED) for name in pattern.findall(text)
+              if OFFICES.isdisjoint(name)]
     if names:
-        people = {last: surrogates.surname(last) for _, last in names}
-        people |= {first: surrogates.first_names[first] for first, _ in names}
+        people = {last: surrogates.surname(last) for _, last in names if last}
+        people |= {first: surrogates.first_name(first) for first, _ in names if first}
         # Later mentions by first name or surname alone are the same person.
         mention = re.compile(r"\b(?:" + "|".join(map(re.escape, sorted(people, key=len, reverse=True)))
                              + r")\b")

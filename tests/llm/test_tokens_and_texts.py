@@ -157,6 +157,31 @@ def test_numbers_are_replaced_without_other_entities(number):
     assert n == 1 and number not in out
 
 
+def test_most_people_in_labelled_sentences_are_found():
+    # These people are made up for the test; the words after the bar are their names.
+    labelled = """Jane Porter signed it, and Jane left.|Jane Porter
+        We asked Mark Hollis about it.|Mark Hollis
+        Gestern kam Hans Gruber an.|Hans Gruber
+        The note by José García-Ruiz is lost.|José García Ruiz
+        A call from Karen O'Neill came late.|Karen Neill
+        Then Peter J. Larkin spoke.|Peter Larkin
+        Yesterday Ludo Brandt was here.|Ludo Brandt
+        Dr. Okonkwo saw the patient.|Okonkwo
+        Sie sprach mit Frau Zwickel darüber.|Zwickel
+        Hello, my name is Xiomara Quill.|Xiomara Quill
+        Вчера Игорь Петренко звонил.|Игорь Петренко
+        Thank you, Mr President, for the General Public License.|
+        The Apache License and New York stay.|"""
+    surrogates, found, total = Surrogates(b"key"), 0, 0
+    for line in labelled.splitlines():
+        text, names = line.strip().split("|")
+        out, n = replace_entities(text, surrogates)
+        found += sum(name not in out for name in names.split())
+        total += len(names.split())
+        assert names or (out, n) == (text, 0)
+    assert total == 21 and found >= 19
+
+
 def test_address_parts_rules_and_model(spark):
     cases = {
         "https://M.Example.com/en/1?q=/x#y": ("m.example.com", "/en/1", "example.com/en/", "block"),
