@@ -15,11 +15,13 @@ frequent links, a bounded number, travel to all tasks; the rest are joined.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +35,7 @@ from bazaarlens.session import stored
 #: A link is a * LINK + b for the ids a and b of its tokens.
 LINK = 1 << 32
 #: Words that a task keeps before it starts anew.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 600_000
 COUNTS = ("n_a", "n_b", "n_groups", "n_links", "n_shared")
 
 Matrix = tuple[np.ndarray, np.ndarray]
@@ -90,28 +92,48 @@ class Alignment:
         return cls(group_a, group_b, product(rows_of(sizes_a), bytes_b), product(members_a, members_b))
 
 
+#: How a byte-level vocabulary parts a text before it merges bytes.
+PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def _byte_level(tokenizer_json: str):
+    """An encoder for a byte-level vocabulary of the tokenizers library, and its tokens' bytes.
+
+    Where every merge makes the next id, ids alone tell the order of merges, and
+    tiktoken gives the same tokens several times faster.
+    """
+    import tiktoken
+
+    settings = json.loads(tokenizer_json)
+    vocabulary, merges = settings["model"]["vocab"], settings["model"]["merges"]
+    added = {token["content"] for token in settings["added_tokens"]}
+    # Such vocabularies write a printable byte as itself and the others, in order, from 256 on.
+    plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in plain]
+    byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+    joined = ["".join(m.split(" ") if isinstance(m, str) else m) for m in merges]
+    parts = settings["pre_tokenizer"] or {}
+    if [vocabulary[j] for j in joined] != list(range(256, 256 + len(joined))) or settings["normalizer"] or (
+            parts.get("type") != "ByteLevel" or not parts.get("use_regex", True)):
+        raise ValueError("the first tokenizer is not a plain byte-level BPE vocabulary")
+    tokens = {bytes(byte_of[c] for c in name): i for name, i in vocabulary.items() if name not in added}
+    encoder = tiktoken.Encoding("byte level", pat_str=PARTS, mergeable_ranks=tokens, special_tokens={})
+    names = dict.fromkeys(range(max(vocabulary.values()) + 1), b"") | {i: t for t, i in tokens.items()}
+    return encoder, list(names.values())
+
+
 @lru_cache(maxsize=2)
 def _tokenizers(first_json: str, second_model: bytes):
     """Both tokenizers, and the bytes of each of their tokens."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     import sentencepiece
-    from tokenizers import Tokenizer
 
-    first = Tokenizer.from_str(first_json)
-    first.encode_special_tokens = True
-    # Byte-level vocabularies write a printable byte as itself and the others, in order, from 256 on.
-    plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    others = [b for b in range(256) if b not in plain]
-    byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
-    names = [first.id_to_token(i) or "" for i in range(first.get_vocab_size())]
-    bytes_a = [bytes(byte_of[c] for c in n) if all(c in byte_of for c in n) else n.encode() for n in names]
     second = sentencepiece.SentencePieceProcessor(model_proto=second_model)
     pieces = [second.id_to_piece(i) for i in range(second.get_piece_size())]
-    bytes_b = [bytes([int(p[3:5], 16)]) if second.is_byte(i) else p.replace("▁", " ").encode()
-               for i, p in enumerate(pieces)]
     if any("▁" in p.lstrip("▁") for p in pieces):
         raise ValueError("the second tokenizer has pieces that join words; they can't be aligned alone")
-    return first, bytes_a, second, bytes_b
+    return *_byte_level(first_json), second, [
+        bytes([int(p[3:5], 16)]) if second.is_byte(i) else p.replace("▁", " ").encode()
+        for i, p in enumerate(pieces)]
 
 
 def words_of(text: str) -> list[str]:
@@ -120,6 +142,18 @@ def words_of(text: str) -> list[str]:
     return [first, *[word[1:] for word in rest]]
 
 
+OTHER_SPACE = re.compile(r"[^\S \n]")
+
+
+def _is_plain(text: str) -> bool:
+    """Whether a cut at every space is right, as no white space lies next to a space or at an end.
+
+    Texts with other white space than spaces and line feeds are not looked at closely.
+    """
+    return not (text[:1] in ("", " ", "\n") or text[-1] in " \n" or "  " in text or " \n" in text
+                or "\n " in text or OTHER_SPACE.search(text))
+
+
 class WordAligner:
     """Words with a space before them, aligned once.
 
@@ -129,66 +163,97 @@ class WordAligner:
     a text without tokens.
     """
 
-    def __init__(self, first_json: str, second_model: bytes):
+    def __init__(self, first_json: str, second_model: bytes, links_only: bool = False):
+        self.links_only = links_only
         self.first, self.bytes_a, self.second, self.bytes_b = _tokenizers(first_json, second_model)
         self.sizes_a, self.sizes_b = (np.fromiter(map(len, t), np.int64) for t in (self.bytes_a, self.bytes_b))
+        self.names_a = [[f"{i}{mark}".encode() for i in range(len(self.bytes_a))] for mark in ",|"]
+        self.names_b = [[f"{i}{mark}".encode() for i in range(len(self.bytes_b))] for mark in ",;"]
+        self.names = [name for names in (*self.names_a, *self.names_b) for name in names]
+        self.name_sizes = np.fromiter(map(len, self.names), np.int64)
         self.forget()
 
     def forget(self) -> None:
-        self.places: dict[str, int] = {}
+        # Words with white space at an end can't be found by a cut at every space.
+        self.plain: dict[str, int] = {}
+        self.other: dict[str, int] = {}
         self.groups = [b""]
         self.counts = np.zeros((1, len(COUNTS) + 1), np.int64)
         self.links, self.link_ends = np.empty(0, np.int64), np.zeros(1, np.int64)
 
-    def learn(self, words: list[str]) -> None:
-        a = [e.ids for e in self.first.encode_batch_fast([" " + w for w in words], add_special_tokens=False)]
-        b = self.second.encode(words, num_threads=1)
-        kept = [b"".join(map(self.bytes_a.__getitem__, x)) == b"".join(map(self.bytes_b.__getitem__, y))
-                == b" " + w.encode() for w, x, y in zip(words, a, b)]
-        a, b = ([ids if ok else [] for ids, ok in zip(side, kept)] for side in (a, b))
-        n_a, n_b = (np.fromiter(map(len, side), np.int64, len(words)) for side in (a, b))
-        ids_a, ids_b = (np.fromiter((i for ids in side for i in ids), np.int64) for side in (a, b))
-        found = Alignment.of(self.sizes_a[ids_a], self.sizes_b[ids_b])
-
-        word_of_a, word_of_b = (np.repeat(np.arange(len(words)), n) for n in (n_a, n_b))
-        last_a = np.append(found.group_a[1:] != found.group_a[:-1], True)[:len(ids_a)]
+    def _encode(self, text: str) -> tuple[np.ndarray, np.ndarray] | None:
+        """Ids of both tokenizers, or None if one of them changes the bytes."""
+        a = self.first.encode_to_numpy(" " + text, disallowed_special=()).astype(np.int64)
+        b = np.array(self.second.encode(text, num_threads=1), np.int64)
+        # Byte-level tokens always keep the text; pieces may stand for other characters.
+        same = b"".join(map(self.bytes_b.__getitem__, b.tolist())) == b" " + text.encode()
+        return (a, b) if same else None
+
+    def learn(self, words: list[str], places: dict[str, int], together: int) -> None:
+        """Align new words, ``together`` at a time; only plain ones can stand in one text."""
+        sizes = np.array([len(w.encode()) + 1 for w in words], np.int64)
+        kept, found = np.ones(len(words), bool), []
+        for start in range(0, len(words), together):
+            part = words[start:start + together]
+            ids = self._encode(" ".join(part))
+            if ids is None:
+                alone = [self._encode(word) for word in part]
+                kept[start:start + together] = [x is not None for x in alone]
+                found += [x for x in alone if x is not None]
+            else:
+                found.append(ids)
+        ids_a, ids_b = (np.concatenate([np.empty(0, np.int64), *side]) for side in zip(*found)) if found else (
+            np.empty(0, np.int64), np.empty(0, np.int64))
+        aligned = Alignment.of(self.sizes_a[ids_a], self.sizes_b[ids_b])
+
+        word = np.repeat(np.flatnonzero(kept), sizes[kept])
+        word_a, word_b = (word[np.cumsum(s[ids]) - 1] for s, ids in ((self.sizes_a, ids_a), (self.sizes_b, ids_b)))
+        last_a, last_b = (np.append(g[1:] != g[:-1], True)[:len(g)] for g in (aligned.group_a, aligned.group_b))
         per_word = partial(np.bincount, minlength=len(words))
-        n_links = per_word(word_of_a[found.overlaps[0]])
+        n_a, n_b, n_links = per_word(word_a), per_word(word_b), per_word(word_a[aligned.overlaps[0]])
         self.counts = np.concatenate([self.counts, np.stack(
-            [n_a, n_b, per_word(word_of_a[last_a]), n_links, per_word(word_of_a[found.shared[0]]),
-             np.array(kept, np.int64)], axis=1)])
-        self.links = np.append(self.links, ids_a[found.overlaps[0]] * LINK + ids_b[found.overlaps[1]])
+            [n_a, n_b, per_word(word_a[last_a]), n_links, per_word(word_a[aligned.shared[0]]), kept], axis=1)])
+        self.links = np.append(self.links, ids_a[aligned.overlaps[0]] * LINK + ids_b[aligned.overlaps[1]])
         self.link_ends = np.append(self.link_ends, self.link_ends[-1] + np.cumsum(n_links))
+        first = len(self.plain) + len(self.other) + 1
+        places.update(zip(words, range(first, first + len(words))))
+        if self.links_only:
+            return
 
         # Ids of a group follow each other, first those of a, then those of b.
-        order = np.argsort(np.concatenate([found.group_a * 2, found.group_b * 2 + 1]), kind="stable")
-        last_b = np.append(found.group_b[1:] != found.group_b[:-1], True)[:len(ids_b)]
-        marks = np.concatenate([np.where(last_a, "|", ","), np.where(last_b, ";", ",")])[order].tolist()
-        ids = np.concatenate([ids_a, ids_b])[order].tolist()
-        text = [f"{i}{mark}" for i, mark in zip(ids, marks)]
-        ends = np.cumsum(n_a + n_b).tolist()
-        self.groups += ["".join(text[start:end])[:-1].encode() for start, end in zip([0, *ends], ends)]
-        self.places.update(zip(words, range(len(self.places) + 1, len(self.places) + 1 + len(words))))
+        order = np.argsort(np.concatenate([aligned.group_a * 2, aligned.group_b * 2 + 1]), kind="stable")
+        size_a, size_b = len(self.bytes_a), len(self.bytes_b)
+        names = np.concatenate([ids_a + last_a * size_a, ids_b + 2 * size_a + last_b * size_b])[order]
+        text = b"".join(map(self.names.__getitem__, names.tolist()))
+        ends = np.append(0, np.cumsum(self.name_sizes[names]))[np.cumsum(n_a + n_b)].tolist()
+        self.groups += [text[start:max(end - 1, start)] for start, end in zip([0, *ends], ends)]
+
+    def _places(self, text: bytes) -> list[int]:
+        try:
+            decoded = text.decode()
+        except UnicodeDecodeError:
+            return [0]
+        if not decoded:
+            return [0]
+        if not _is_plain(decoded):
+            words = words_of(decoded)
+            new = set(words).difference(self.plain, self.other)
+            unusual = {w for w in new if not _is_plain(w)}
+            self.learn(list(unusual), self.other, 1)
+            self.learn(list(new - unusual), self.plain, 1000)
+            return [self.plain[w] if w in self.plain else self.other[w] for w in words]
+        words = decoded.split(" ")
+        self.waiting.update(words)
+        return words
 
     def read(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The words of all texts as places in the tables, and where each text starts among them."""
-        parts = []
-        for text in texts:
-            try:
-                decoded = text.decode()
-            except UnicodeDecodeError:
-                decoded = ""
-            words = decoded.split(" ") if decoded else []
-            # A cut at every space is right unless it leaves white space at the end of a word.
-            if not all(w and not w[0].isspace() and not w[-1].isspace() for w in words):
-                words = words_of(decoded)
-            parts.append(words)
-        new = list(set().union(*parts).difference(self.places))
-        if new:
-            self.learn(new)
-        flat = [[self.places[w] for w in words] or [0] for words in parts]
+        self.waiting: set[str] = set()
+        parts = [self._places(text) for text in texts]
+        self.learn(list(self.waiting.difference(self.plain)), self.plain, 1000)
+        flat = [part if isinstance(part[0], int) else list(map(self.plain.__getitem__, part)) for part in parts]
         sizes = np.fromiter(map(len, flat), np.int64, len(flat))
-        places, starts = np.fromiter((p for x in flat for p in x), np.int64), np.cumsum(sizes) - sizes
+        places, starts = np.fromiter(chain.from_iterable(flat), np.int64, sizes.sum()), np.cumsum(sizes) - sizes
         # A text has no tokens unless all its words keep their bytes.
         whole = np.logical_and.reduceat(self.counts[places, -1] > 0, starts)
         return np.where(np.repeat(whole, sizes), places, 0), starts
@@ -196,7 +261,7 @@ class WordAligner:
 
 def _count_links(batches: Iterator[pa.RecordBatch], first_json: str, second_model: bytes
                  ) -> Iterator[pa.RecordBatch]:
-    aligner = WordAligner(first_json, second_model)
+    aligner = WordAligner(first_json, second_model, links_only=True)
     times = np.zeros(1, np.int64)
 
     def counted() -> pa.RecordBatch:
@@ -206,7 +271,7 @@ def _count_links(batches: Iterator[pa.RecordBatch], first_json: str, second_mode
         return pa.record_batch([pa.array(links), pa.array(n)], names=["link", "n"])
 
     for batch in slices(batches, "text"):
-        if len(aligner.places) > CACHED_WORDS:
+        if len(aligner.counts) > CACHED_WORDS:
             yield counted()
             aligner.forget()
             times = np.zeros(1, np.int64)
@@ -246,7 +311,7 @@ def _describe(batches: Iterator[pa.RecordBatch], first_json: str, second_model:
     values, rare, rare_ends = np.zeros((1, 2), np.int64), np.empty(0, np.int64), np.zeros(1, np.int64)
     row = TaskContext.get().partitionId() << 40
     for batch in slices(batches, "text"):
-        if len(aligner.places) > CACHED_WORDS:
+        if len(aligner.counts) > CACHED_WORDS:
             aligner.forget()
             values, rare, rare_ends = values[:1], rare[:0], rare_ends[:1]
         places, starts = aligner.read(batch.column("text").to_pylist())
