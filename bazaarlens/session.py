@@ -11,6 +11,8 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -77,6 +79,10 @@ def work_path(spark: SparkSession, job: str, source: str, *parts: str) -> str:
     return _join(root, "bazaarlens", __version__, job, tag, *parts)
 
 
+#: Folders that ``stored`` has made within each open ``intermediate_tables`` block.
+_MADE: list[list[str]] = []
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` once to a new folder under the shared work folder and read it back.
 
@@ -84,5 +90,29 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     steps read only the columns they need.
     """
     path = _join(ensure_checkpoint_dir(df.sparkSession), "bazaarlens", job, uuid.uuid4().hex)
+    if _MADE:
+        _MADE[-1].append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def intermediate_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that ``stored`` wrote within the block once it ends without an error.
+
+    A result that outlives the block must be written outside of it, or be the last
+    table stored in it, which stays.
+    """
+    _MADE.append([])
+    try:
+        yield
+    except BaseException:
+        _MADE.pop()
+        raise
+    *finished, last = _MADE.pop() or [None]
+    if _MADE and last:
+        _MADE[-1].append(last)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for made in finished:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(made)
+        path.getFileSystem(conf).delete(path, True)
