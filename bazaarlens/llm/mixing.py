@@ -67,8 +67,9 @@ def mix_sources(sized: DataFrame, weight: Column | None = None, budget_share: fl
     on a table with one row per source and defaults to :func:`cycle_weights`.
     Adds source_size, target and times (0 to ``max_epochs``). Equal rows are
     separate documents; a document without words is never served, and an empty
-    table gives an empty result.
+    table gives an empty result. Columns with the names of the added ones are replaced.
     """
+    sized = sized.drop("source_size", "target", "times")
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     sizes = sizes.withColumn("weight", cycle_weights(sizes) if weight is None else weight)
     targets = source_targets(sizes, budget_share, max_epochs)

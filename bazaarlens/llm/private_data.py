@@ -62,7 +62,8 @@ CLASSES = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMN
            "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "АЕИОУЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ")
 PLACE = {c: (group, i) for group in CLASSES for i, c in enumerate(group)}
 
-MAIL = re.compile(r"[A-Za-z0-9][\w.+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}")
+#: Matches start where a word does, so the time doesn't grow with the square of a word's length.
+MAIL = re.compile(r"(?<![\w.+-])[\w.+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}")
 NUMBER = re.compile(
     r"(?P<address>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d))"
     r"|(?P<card>(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-]))"
@@ -75,7 +76,7 @@ SECRET = re.compile(r"(?P<mark>\bAKIA|\bASIA|\bghp_|\bsk-|(?i:\b(?:password|pass
 CAPITAL = "".join(c for c in map(chr, range(0x530)) if c.isupper())
 WORD = rf"[{CAPITAL}](?:['’][{CAPITAL}])?[^\W\d_]+(?:-[{CAPITAL}][^\W\d_]+)*"
 #: A first name and its surname, perhaps with an initial or particles between them.
-NAME = re.compile(rf"\b({WORD})(?= (?:[{CAPITAL}]\. )?(?:(?:van|von|de|der|den|del|da|di|la|du) ){{0,3}}"
+NAME = re.compile(rf"(?<![\w-])({WORD})(?= (?:[{CAPITAL}]\. )?(?:(?:van|von|de|der|den|del|da|di|la|du) ){{0,3}}"
                   rf"(?=\w['’]?[^\W\d_]{{2}})({WORD}))")
 #: Words that only a person's name follows: forms of address, and introductions.
 TITLED = re.compile(rf"\b(?:(?:Mr|Mrs|Ms|Dr|Prof)\.?|Miss|Herrn?|Frau|Monsieur|Madame|Mme|Señora?|Sra?\.|"
@@ -85,6 +86,18 @@ INTRODUCED = re.compile(rf"\b(?i:my name is|mein Name ist|ich heiße|je m['’]a
 #: Offices that stand after a form of address in place of a name.
 OFFICES = frozenset("President Speaker Chairman Minister Secretary Doktor Professor Präsident Präsidentin "
                     "Bundeskanzler Bundeskanzlerin Président Ministre Presidente Ministro".split())
+#: Words that no surname is taken from, however they are written; a text's own words in lower case come on top.
+ORDINARY = frozenset("""
+    a about after all also am an and any are as at be been but by can did do does for from had has have he her here
+    him his how if in into is it its just left like made may me more my new no not now of off on one or our out over
+    said saw she so some than that the their them then there they this to told up us was we went were what when
+    where which who why will with would you your
+    aber als am an auch auf aus bei das dem den der des die du ein eine er es für hat ich im in ist mit nach nicht
+    noch oder sie sind und von war wie wir zu
+    au aux avec ce ces dans de des du elle en est et il je la le les mais ne nous ou où par pas pour que qui sa ses
+    son sur un une vous
+    como con del el ella en era es esta la las los no para pero por que se sin su un una y
+    а в и к на не но о он она они от по с то у что это я""".split())
 #: What every number or secret contains.
 HINT = re.compile(r"\+\d|\d[ .-]?\d[ .-]?\d|\(\d|[=:]\s?\S{8}|AKIA|ASIA|ghp_|sk-")
 #: Endings that tell gender or origin in surnames and stay as they are.
@@ -186,6 +199,14 @@ def _luhn(number: str) -> bool:
     return sum(d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(digits)) % 10 == 0
 
 
+def _without_ordinary_words(names: list[tuple[str, str]], text: str) -> list[tuple[str, str]]:
+    """Leave out surnames that are ordinary words: common ones, or used in lower case in the same text."""
+    if not names:
+        return names
+    used = set(re.findall(r"(?<![^\W_])[^\W\d_]+", text))
+    return [(first, "" if last.lower() in ORDINARY or last.lower() in used else last) for first, last in names]
+
+
 def replace_entities(text: str, surrogates: Surrogates) -> tuple[str, int]:
     """The text with surrogates for its entities, and how many were replaced."""
     found = 0
@@ -199,6 +220,7 @@ def replace_entities(text: str, surrogates: Surrogates) -> tuple[str, int]:
     names = [(first, last) for first, last in NAME.findall(text) if first in surrogates.first_names]
     names += [name for pattern in (TITLED, INTRODUCED) for name in pattern.findall(text)
               if OFFICES.isdisjoint(name)]
+    names = _without_ordinary_words(names, text)
     if names:
         people = {last: surrogates.surname(last) for _, last in names if last}
         people |= {first: surrogates.first_name(first) for first, _ in names if first}

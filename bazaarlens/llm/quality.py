@@ -3,8 +3,9 @@
 Sites print the same lines (menus, notices, footers) on many pages. Lines are
 normalised and hashed; a line found in more than a share of a host's documents, or
 in more than a fixed number of them however large the host is, is removed from
-them, and a document that has lost most of its words is
-rejected. Documents of a host with equal texts count once, so copies do not make
+them, and a document that has lost most of its words is rejected. Only lines of
+several plain words count: closing braces, ``return 0;`` and single words repeat by
+chance. Documents of a host with equal texts count once, so copies do not make
 their own lines look like page furniture, and each such line stays in one
 document, so a passage never vanishes from the corpus.
 
@@ -65,25 +66,31 @@ def text_statistics(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame([_describe(t) for t in batch], columns=names, dtype="int64")
 
 
+def count_plain_words(line: Column) -> Column:
+    """Words of two letters or more, with at most one mark after them."""
+    return F.regexp_count(line, F.lit(r"(?<!\S)\p{L}{2,}[.,;:!?]?(?!\S)"))
+
+
 def line_key(line: Column, host: str) -> Column:
     """Hash of a host and a line without case, digits and outer or repeated white space."""
     plain = F.regexp_replace(F.regexp_replace(F.lower(line), r"\d+", "0"), r"\s+", " ")
     return F.xxhash64(F.col(host), F.trim(plain))
 
 
-def _lines(text: str, host: str) -> Column:
-    """The lines of a text that have a word, as (line key, words)."""
-    return F.filter(F.transform(F.split(F.col(text), "\n"), lambda line: F.struct(
-        line_key(line, host).alias("line"), count_words(line).alias("words"))), lambda x: x.words > 0)
+def _lines(text: str, host: str, min_line_words: int) -> Column:
+    """The lines of a text that have enough plain words, as (line key, words)."""
+    long_enough = F.filter(F.split(F.col(text), "\n"), lambda line: count_plain_words(line) >= min_line_words)
+    return F.transform(long_enough, lambda line: F.struct(
+        line_key(line, host).alias("line"), count_words(line).alias("words")))
 
 
 def frequent_lines(docs: DataFrame, host: str, text: str, max_share: float, min_documents: int,
-                   max_documents: int) -> DataFrame:
+                   max_documents: int, min_line_words: int) -> DataFrame:
     """(document, line, words) of the lines to remove; document hashes host and text."""
     document = F.xxhash64(host, text)
     # Equal texts of a host meet here and count once.
     texts = docs.where(F.col(text).isNotNull()).select(
-        document.alias("document"), F.xxhash64(host).alias("host"), _lines(text, host).alias("lines")) \
+        document.alias("document"), F.xxhash64(host).alias("host"), _lines(text, host, min_line_words).alias("lines")) \
         .groupBy("document", "host").agg(F.first("lines").alias("lines"))
     texts = stored(texts, "line-frequency")
     found = texts.select("document", "host", F.explode("lines").alias("x")) \
@@ -99,15 +106,17 @@ def frequent_lines(docs: DataFrame, host: str, text: str, max_share: float, min_
 
 
 def filter_documents(docs: DataFrame, host: str = "source", text: str = "text",
-                     max_share: float = 0.05, min_documents: int = 10, max_documents: int = 10,
-                     min_words: int = 10, min_left: float = 0.5, max_repeated_percent: int = 20
+                     max_share: float = 0.05, min_documents: int = 5, max_documents: int = 10,
+                     min_line_words: int = 5, min_words: int = 10, min_left: float = 0.5, max_repeated_percent: int = 20
                      ) -> DataFrame:
     """Add the text statistics, ``base_failed``, ``kept`` and ``removed_lines`` to each document.
 
     ``base_failed``: under ``min_words`` words, or over ``max_repeated_percent`` % of them
     in repeated five-word windows. ``kept``: not base_failed, and after the frequent
     lines are gone at least ``min_words`` words and ``min_left`` of all are left.
-    ``removed_lines`` has the keys of the lines to remove (null: none).
+    ``removed_lines`` has the keys of the lines to remove (null: none): those of at least
+    ``min_line_words`` plain words in at least ``min_documents`` documents of the host, if
+    these are more than ``max_share`` of them or more than ``max_documents``.
 
     A null text counts as empty and fails; a null host is a host of its own; equal
     rows get equal results. Columns with the names of the added ones are replaced.
@@ -116,7 +125,7 @@ def filter_documents(docs: DataFrame, host: str = "source", text: str = "text",
     described = docs.withColumns({"_document": F.xxhash64(host, text),
                                   "_stats": F.pandas_udf(text_statistics, STATISTICS)(as_bytes(text))}) \
         .withColumns({name: F.col(f"_stats.{name}") for name in names}).drop("_stats")
-    lost = frequent_lines(docs, host, text, max_share, min_documents, max_documents) \
+    lost = frequent_lines(docs, host, text, max_share, min_documents, max_documents, min_line_words) \
         .groupBy(F.col("document").alias("_document")).agg(
         F.sum("words").alias("_lost"), F.collect_set("line").alias("removed_lines"))
     left = F.col("n_words") - F.coalesce(F.col("_lost"), F.lit(0))

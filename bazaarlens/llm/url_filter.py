@@ -19,22 +19,33 @@ from pyspark.sql import functions as F
 RULES = (("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"),
          ("net/es/", "block"), ("net/fr/", "block"))
 
-#: Host words typical of unwanted sites and of ordinary ones. Each makes labelled
-#: addresses by being combined with the endings and paths below.
-UNWANTED = ("cheap-pills", "spam-farm", "casino-bonus", "free-viagra", "hot-singles", "xxx-video",
-            "win-money", "crack-keygen", "replica-watches", "payday-loan", "adult-cams", "seo-links")
-ORDINARY = ("library", "news", "blog", "university", "recipes", "museum", "weather", "gardening",
-            "m.travel", "www.history", "forum", "city-council")
-ENDINGS = ("example.org", "example.net", "example.com")
-PATHS = ("/en/12", "/de/7.html", "/fr/431/", "/es/")
-
-
-def labelled_addresses(spark: SparkSession) -> DataFrame:
-    """A small training table: host, path and label (1.0: unwanted)."""
-    words = [(w, 1.0) for w in UNWANTED] + [(w, 0.0) for w in ORDINARY]
-    return spark.createDataFrame(
-        [(f"{word}.{ending}", path, label) for word, label in words for ending in ENDINGS
-         for path in PATHS], "host string, path string, label double")
+#: Words typical of the hosts of unwanted sites, and of ordinary ones.
+UNWANTED = ("adult bets bingo bonus cams cash casino cheap clickbait crack diet dating escort fake free-money gamble "
+            "hack hookup hot-girls jackpot keygen lottery loan naked nude payday pills poker porn prize replica "
+            "seo-links sexy singles slots spam spyware torrent track-ads viagra warez win xxx").split()
+ORDINARY = ("academy archive art books bank bakery blogger city clinic college cooking council daily economy energy "
+            "film forum garden gazette health history hotel journal kitchen law library magazine maps market museum "
+            "music nature news observer parish photo physics poetry radio recipes review school science").split()
+SUBDOMAINS = ("", "www.", "blog.", "m.", "shop.", "en.")
+ENDINGS = (".example.org", ".example.net", ".example.com", ".org", ".info")
+PATHS = ("/en/12", "/de/7.html", "/fr/431/", "/es/", "/", "")
+
+
+def labelled_addresses(spark: SparkSession, neighbours: tuple[int, ...] = (0, 1, 5, 11, 17)) -> DataFrame:
+    """A training table: ``site`` (the name without subdomain and ending), host, path and label (1.0: unwanted).
+
+    A site's name is one word or two of the same kind. Subdomains, endings and paths take
+    turns alike for both kinds, so they tell nothing about the label.
+    """
+    rows = []
+    for words, label in ((UNWANTED, 1.0), (ORDINARY, 0.0)):
+        for i, word in enumerate(words):
+            for turn, step in enumerate(neighbours):
+                site = word if step == 0 else f"{word}-{words[(i + step) % len(words)]}"
+                at = i + turn
+                rows += [(site, SUBDOMAINS[(at + k) % 6] + site + ENDINGS[(at + k) % 5], PATHS[(at + k) % 6], label)
+                         for k in range(3)]
+    return spark.createDataFrame(rows, "site string, host string, path string, label double")
 
 
 def host_of(url: Column) -> Column:
