@@ -79,6 +79,24 @@ def work_path(spark: SparkSession, job: str, source: str, *parts: str) -> str:
     return _join(root, "bazaarlens", __version__, job, tag, *parts)
 
 
+#: Rows travel to Python workers in batches; long texts make the usual 10,000 rows too large.
+BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", str(8 << 20))
+
+
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    key, value = BATCH_BYTES
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 #: Folders that ``stored`` has made within each open ``intermediate_tables`` block.
 _MADE: list[list[str]] = []
 
@@ -92,7 +110,8 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     path = _join(ensure_checkpoint_dir(df.sparkSession), "bazaarlens", job, uuid.uuid4().hex)
     if _MADE:
         _MADE[-1].append(path)
-    df.write.parquet(path)
+    with _small_batches(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
