@@ -26,14 +26,15 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from bazaarlens.llm.text import as_bytes, documents, slices
 from bazaarlens.operators.graph import connected_components
-from bazaarlens.session import stored
+from bazaarlens.session import intermediate_tables, stored
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -227,15 +228,44 @@ def _by_overlap(part: pa.Table, rule: Similarity) -> _Forest:
     return forest
 
 
-def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, block: int = 1000) -> DataFrame:
-    """(doc_id, n_shingles, component_id) for every document.
+def _may_be_in(keys: DataFrame, key: str, most_bitmaps: int = 4096) -> Callable[[Column], Column]:
+    """A test for numbers that lets all of ``keys`` pass and few others.
+
+    It is a bitmap of at most 16 MB (4 KB for each of ``most_bitmaps``), however many
+    keys there are, so it can travel to all tasks.
+    """
+    size = 32768 * min(most_bitmaps, keys.count() // 2048 + 1)
+    # Bitmaps are numbered from 1, as are their places.
+    place = F.pmod(F.col(key), F.lit(size)) + 1
+    rows = keys.groupBy(F.bitmap_bucket_number(place).alias("bitmap")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()
+    bits = np.zeros((size // 32768, 4096), np.uint8)
+    for row in rows:
+        bits[row.bitmap - 1] = np.frombuffer(row.bits, np.uint8)
+    bits = bits.reshape(-1)
+
+    @F.pandas_udf("boolean")
+    def test(values: pd.Series) -> pd.Series:
+        places = values.to_numpy(np.int64) % size
+        return pd.Series((bits[places >> 3] >> (places & 7) & 1).astype(bool))
+
+    return test
+
+
+def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, block: int = 500) -> DataFrame:
+    """(doc_id, text_key, n_shingles, component_id) for every document.
 
     Words are compared without the case of A-Z. ``component_id`` is the smallest
     doc_id that can be reached by links of at least ``percent`` similarity. A null
     text, or one without words, has no shingles and is linked with nothing. Equal
-    rows are linked like other copies; null ids are allowed.
+    rows are linked like other copies; null ids are allowed. ``text_key`` is the
+    xxhash64 of the text, which tells rows with equal ids apart.
     """
-    rule = Similarity(words, percent)
+    with intermediate_tables(docs.sparkSession):
+        return stored(_similar_groups(docs, Similarity(words, percent), block), "similar-groups")
+
+
+def _similar_groups(docs: DataFrame, rule: Similarity, block: int) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"),
                         as_bytes("text").alias("text"))
     common = common_shingles(texts.select("text"), rule)
@@ -246,21 +276,25 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, block: in
                    .select("node", "n_shingles", "sketch", "keys").dropDuplicates(["node"]), "sets")
 
     # Lists of equal members, as told by their number and a sum of hashes, count once.
-    # The lists and the join below read one exchange.
-    entries = nodes.select("node", F.explode(F.array_distinct("keys")).alias("key")).repartition("key")
+    # The lists and the join below read one exchange, so both need the same filter.
+    entries = nodes.select("node", F.explode(F.array_distinct("keys")).alias("key")) \
+        .where(F.col("key").isNotNull() & F.col("node").isNotNull()).repartition("key")
     lists = entries.groupBy("key").agg(F.count(F.lit(1)).alias("n"),
                                        F.bit_xor(F.xxhash64("node")).alias("members")) \
         .where(F.col("n") > 1).groupBy("n", "members").agg(F.min("key").alias("key")).select("key")
-    members = _in_blocks(stored(entries.join(lists, "key"), "sets"), "key", 4 * block)
+    # Sketches join the few entries of shared lists before hot lists are dealt out in blocks.
+    members = stored(entries.join(lists, "key").join(nodes.select("node", "n_shingles", "sketch"), "node"), "sets")
     groups = connected_components(_links(
-        members.join(nodes.select("node", "n_shingles", "sketch"), "node"), _by_sketch, rule))
-
-    # Blocks are dealt before texts are read, so only one copy of each text moves.
-    one = described.join(groups, "node").groupBy("node", "component").agg(
-        F.min(F.struct("text_key", "doc_id")).alias("row"))
-    wanted = _in_blocks(stored(one, "sets"), "component", block).select("node", "block", "bucket", "row.*")
-    grouped = texts.alias("t").join(wanted.alias("w"), (F.col("t.text_key") == F.col("w.text_key"))
-                                    & F.col("t.doc_id").eqNullSafe(F.col("w.doc_id")))
+        _in_blocks(members, "key", 4 * block).drop("key"), _by_sketch, rule))
+
+    # Blocks are dealt before texts are read, and only texts of a group move, each once.
+    one = stored(described.join(groups, "node").groupBy("node", "component").agg(
+        F.min(F.struct("text_key", "doc_id")).alias("row")).select("node", "component", "row.*"), "sets")
+    in_group = _may_be_in(one, "text_key")
+    wanted = _in_blocks(one, "component", block).select("node", "block", "bucket", "text_key", "doc_id")
+    grouped = texts.where(in_group(F.col("text_key"))).alias("t").join(
+        wanted.alias("w"), (F.col("t.text_key") == F.col("w.text_key"))
+        & F.col("t.doc_id").eqNullSafe(F.col("w.doc_id")))
     links = _links(grouped.select("node", "block", "bucket", "text"), _by_overlap, rule)
 
     first = described.where(F.col("node").isNotNull()).groupBy("node").agg(F.min("doc_id").alias("first"))
@@ -269,9 +303,9 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, block: in
     smallest = labelled.groupBy("component").agg(F.min("first").alias("component_id"))
     named = labelled.join(smallest, "component").select("node", "component_id")
     return described.join(named, "node", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        "doc_id", "text_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
-    return similar_groups(documents(spark, tables_dir), words=3, percent=90)
+    return similar_groups(documents(spark, tables_dir), words=3, percent=90).drop("text_key")

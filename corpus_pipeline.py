@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import sys
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaarlens.llm.decontamination import find_leaks
@@ -37,10 +37,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     Of rows equal in id and text one stays. Rows without an id stay or go together.
     """
     groups = similar_groups(docs, words=5, percent=80)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))) \
-        .select(F.col("doc_id").alias("_first")).distinct()
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("_first")), "left_semi") \
-        .withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"]).drop("_text")
+    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+    def keys(doc_id: str, text_key: Column) -> dict[str, Column]:
+        return {"_id": F.coalesce(F.col(doc_id).cast("long"), F.lit(0)), "_no_id": F.col(doc_id).isNull(),
+                "_text": text_key}
+    # Both steps need the same partitioning, so each text moves once.
+    rows = kept.select(*[c.alias(name) for name, c in keys("doc_id", F.col("text_key")).items()]).distinct()
+    return docs.withColumns(keys("doc_id", F.xxhash64("text"))).join(rows, rows.columns) \
+        .dropDuplicates(rows.columns).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
