@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaarlens.operators import (
-    catalog, events, facts, funnels, graph, liquidity, quality, revenue, segments, similarity,
-    stats,
+    catalog, events, facts, funnels, graph, likelihood, liquidity, promotions, quality, revenue,
+    segments, sessions, similarity, stats,
 )
 from bazaarlens.plans import study
 from bazaarlens.session import work_path
@@ -198,6 +198,30 @@ def upsert_clickstream_events(spark, tables_dir):
                                events.event_order(), schema_of("clickstream_events"))
 
 
+def backfill_money_events(spark, tables_dir):
+    target = work_path(spark, "current", tables_dir, "completed_events")
+    return events.backfill_money_events(spark, _t(spark, tables_dir), target)
+
+
+def user_sessions(spark, tables_dir):
+    return sessions.user_sessions(_t(spark, tables_dir).clickstream_events)
+
+
+# --- promotions and predictions -----------------------------------------------------
+
+def promotion_timing_effect(spark, tables_dir):
+    return promotions.promotion_timing_effect(_t(spark, tables_dir))
+
+
+def promotion_uplift_matched(spark, tables_dir):
+    return promotions.promotion_uplift_matched(_t(spark, tables_dir))
+
+
+def deal_likelihood(spark, tables_dir):
+    model = work_path(spark, "models", tables_dir, "deal_likelihood")
+    return likelihood.deal_likelihood(_t(spark, tables_dir), model)
+
+
 # --- liquidity --------------------------------------------------------------------
 
 def city_liquidity(spark, tables_dir):
@@ -232,6 +256,10 @@ def weekly_listing_liquidity(spark, tables_dir):
     return liquidity.weekly_listing_liquidity(_t(spark, tables_dir))
 
 
+def liquidity_difference_tests(spark, tables_dir):
+    return liquidity.liquidity_difference_tests(_t(spark, tables_dir))
+
+
 def trade_graph_components(spark, tables_dir):
     t = _t(spark, tables_dir)
     return graph.trade_graph_components(t.view_bookings, t.listings)

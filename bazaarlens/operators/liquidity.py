@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from bazaarlens.functions.expr import count_if, elapsed_days, elapsed_hours, pct, round_half_even
 from bazaarlens.operators.facts import bookings_by_listing
-from bazaarlens.operators.stats import exact_median, summary_with_median
+from bazaarlens.operators.stats import chi_square_tail, exact_median, summary_with_median
 from bazaarlens.sources.tables import MarketTables
 
 
@@ -179,3 +179,37 @@ def booking_to_deal_time(t: MarketTables) -> DataFrame:
             .join(t.categories.select("category_id", "category_name"), "category_id")
             .select("country", "category_name", elapsed_hours("booked_at", "closed_at").alias("hours")))
     return summary_with_median(rows, ["country", "category_name"], "hours", "deals", "hours")
+
+
+def liquidity_difference_tests(t: MarketTables) -> DataFrame:
+    """Whether segments of listings sell more or less than chance explains, for four ways to cut them.
+
+    Listings are cut by the seller's country, by city, by category and by paid promotion.
+    Pearson's chi-square statistic compares the sold listings of each segment with the
+    share sold overall. All cuts are counted in one pass over the listings.
+    """
+    sold = t.view_bookings.join(t.deals.select("booking_id"), "booking_id", "left_semi").select("listing_id") \
+        .distinct().withColumn("sold", F.lit(1))
+    paid = t.listing_promotions.where(F.col("amount_paid").isNotNull()).select("listing_id").distinct() \
+        .withColumn("paid", F.lit("paid"))
+    sellers = t.users.groupBy(F.col("user_id").alias("seller_id")).agg(F.min("country").alias("country"))
+    listings = t.listings.select("listing_id", "seller_id", "city_id", "category_id").join(sellers, "seller_id", "left") \
+        .join(sold, "listing_id", "left").join(paid, "listing_id", "left")
+    cuts = {"country": F.col("country"), "city": F.col("city_id").cast("string"),
+            "category": F.col("category_id").cast("string"), "promotion": F.coalesce("paid", F.lit("unpaid"))}
+    segments = listings.select("sold", F.explode(F.array(*[
+        F.struct(F.lit(cut).alias("cut"), segment.alias("segment")) for cut, segment in cuts.items()])).alias("c")) \
+        .where(F.col("c.segment").isNotNull()).groupBy("c.cut", "c.segment").agg(
+        F.count(F.lit(1)).alias("n"), F.count("sold").alias("s"))
+    # The sum over segments of n (s / n - share)^2, which leaves the statistic after dividing by the variance.
+    totals = segments.groupBy("cut").agg(
+        F.count(F.lit(1)).alias("segments"), F.sum("n").alias("listings"), F.sum("s").alias("sold"),
+        F.collect_list(F.struct("segment", "n", "s")).alias("parts"))
+    share = F.col("sold") / F.col("listings")
+    spread = F.aggregate(F.array_sort("parts"), F.lit(0.0), lambda total, x: total + x.n * F.pow(x.s / x.n - share, F.lit(2)))
+    valid = (F.col("segments") >= 2) & (F.col("sold") > 0) & (F.col("sold") < F.col("listings"))
+    tested = totals.withColumn("chi_square", F.when(valid, spread / (share * (1 - share)))) \
+        .withColumn("degrees_of_freedom", F.col("segments") - 1) \
+        .withColumn("p", F.when(valid, chi_square_tail(F.col("chi_square"), F.col("degrees_of_freedom"))))
+    return tested.select("cut", "segments", "listings", "sold", "chi_square", "degrees_of_freedom",
+                         round_half_even("p", 6).alias("p_value"), (F.col("p") < 0.05).alias("differs"))

@@ -125,6 +125,26 @@ def two_proportion_ztest(counts: DataFrame, group: str, n: str, x: str, a: str,
         "significant", F.when(F.col("z").isNotNull(), F.abs("z") > F.lit(critical)))
 
 
+def chi_square_tail(statistic: Column, degrees: Column) -> Column:
+    """Chance of a statistic at least as large under the chi-square distribution.
+
+    With s = degrees / 2 and y = statistic / 2, the chance of a smaller one is
+    exp(s ln y - y - ln gamma(s + 1)) times the sum of y^n / ((s + 1) ... (s + n)).
+    Far out in the tail, where the sum would get long, the chance is below 1e-20.
+    """
+    s, y = degrees / F.lit(2.0), statistic / F.lit(2.0)
+    # ln gamma(s + 1) is the sum of ln(j / 2) for j = degrees, degrees - 2, ..., and half of ln pi if odd.
+    log_gamma = F.aggregate(F.sequence(degrees.cast("int"), F.lit(1), F.lit(-1)), F.lit(0.0), lambda total, j: total + F.when(
+        (degrees - j) % 2 == 0, F.log(j / F.lit(2.0))).otherwise(0.0)) + F.when(degrees % 2 == 1, F.log(F.pi()) / 2).otherwise(0.0)
+    terms = F.sequence(F.lit(1), (4 * s + 400).cast("int"))
+    start = F.struct(F.lit(1.0).alias("term"), F.lit(1.0).alias("total"))
+    series = F.aggregate(terms, start, lambda x, n: F.struct(
+        (x.term * y / (s + n)).alias("term"), (x.total + x.term * y / (s + n)).alias("total")), lambda x: x.total)
+    below = F.exp(s * F.log(y) - y - log_gamma) * series
+    return F.when(statistic <= 0, F.lit(1.0)).when(y > 2 * s + 60, F.lit(0.0)).otherwise(
+        F.greatest(F.lit(0.0), 1 - below))
+
+
 # --- bootstrap ---------------------------------------------------------------
 
 _COUNTS_SCHEMA = T.StructType([
