@@ -16,4 +16,4 @@ Layout:
     jobs        one function per named result, taking (spark, tables_dir)
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -19,7 +19,7 @@ from bazaarlens.plans import study
 from bazaarlens.session import work_path
 from bazaarlens.sources import ingest, load
 from bazaarlens.sources.schema import schema_of
-from bazaarlens.sources.tables import MarketTables, snapshot_id
+from bazaarlens.sources.tables import MarketTables, snapshot_id, table_files
 from bazaarlens.streaming import streams
 
 
@@ -436,9 +436,10 @@ def approx_distinct_users_daily(spark, tables_dir):
 # --- streams ------------------------------------------------------------------------
 
 def _stream_paths(spark, name, tables_dir, table="clickstream_events"):
-    """Sink and checkpoint; a table whose files were replaced is streamed anew."""
-    base = work_path(spark, "streams", tables_dir, name, snapshot_id(spark, tables_dir, (table,)))
-    return f"{base}/sink", f"{base}/checkpoint"
+    """Sink and checkpoint, which are kept while files are only added to the table."""
+    base = work_path(spark, "streams", tables_dir, name)
+    start = streams.current_start(spark, f"{base}/files-read", table_files(spark, tables_dir, table))
+    return f"{base}/{start}/sink", f"{base}/{start}/checkpoint"
 
 
 def stream_clickstream_ingest(spark, tables_dir):

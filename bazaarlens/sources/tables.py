@@ -18,25 +18,29 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def table_files(spark: SparkSession, root: str, name: str) -> list[str]:
+    """The files that hold a table: name, size and time of each, sorted."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    if fs.exists(path):
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            file = files.next()
+            # Markers such as _SUCCESS are written anew with every file.
+            if file.getPath().getName()[0] in "_.":
+                continue
+            found.append(f"{name}/{file.getPath().getName()} {file.getLen()} {file.getModificationTime()}")
+    return sorted(found)
+
+
 def snapshot_id(spark: SparkSession, root: str, names: tuple[str, ...] = tuple(TABLE_COLUMNS)) -> str:
     """A short id of the files that hold the tables: their names, sizes and times.
 
     New data in the same folder gets a new id; unchanged data keeps its own.
     """
-    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
-    seen = hashlib.sha1()
-    for name in names:
-        path = jvm.org.apache.hadoop.fs.Path(table_path(root, name))
-        fs = path.getFileSystem(conf)
-        if not fs.exists(path):
-            continue
-        files = fs.listFiles(path, True)
-        found = []
-        while files.hasNext():
-            file = files.next()
-            found.append(f"{name}/{file.getPath().getName()} {file.getLen()} {file.getModificationTime()}")
-        seen.update("\n".join(sorted(found)).encode())
-    return seen.hexdigest()[:12]
+    files = [table_files(spark, root, name) for name in names]
+    return hashlib.sha1("".join("\n".join(found) for found in files if found).encode()).hexdigest()[:12]
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -5,7 +5,9 @@ are wall-clock ``timestamp_ntz``; watermarks need an instant, so each stream
 derives ``event_time`` as the wall clock read as UTC, independent of the
 session time zone, and converts window starts back to wall clock.
 
-Stateful results are kept in a keyed changelog: every micro-batch writes its
+The event table keeps the ids of all events ever seen as state, so copies are known
+however late they come. The user journey is a table keyed by user, into which every
+micro-batch is merged. Other stateful results are kept in a keyed changelog: every micro-batch writes its
 updated rows into its own ``_batch`` partition (dynamic partition overwrite,
 so a replayed batch replaces itself), and the current table is the row of
 the latest batch per key. Together with the checkpoint, a restart at any
@@ -16,9 +18,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bazaarlens.functions.expr import pct
 from bazaarlens.operators.catalog import backlog_percentages
+from bazaarlens.operators.events import merge_latest
 from bazaarlens.operators.funnels import ONBOARDING_STEPS
 from bazaarlens.operators.stats import with_scalars
 from bazaarlens.sources.schema import schema_of
@@ -66,6 +70,24 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
+def current_start(spark: SparkSession, log: str, files: list[str]) -> int:
+    """Number of the start to go on from: a new one if files that were read are gone or changed.
+
+    ``log`` is a small table of the files seen by each start; files that were added since
+    are entered, and the stream reads them alone.
+    """
+    schema = "start int, file string"
+    seen = spark.read.schema(schema).parquet(log).collect() if _is_dir(spark, log) else []
+    start = max((row.start for row in seen), default=0)
+    before = {row.file for row in seen if row.start == start}
+    if not before <= set(files):
+        start, before = start + 1, set()
+    new = [(start, file) for file in files if file not in before]
+    if new:
+        spark.createDataFrame(new, schema).coalesce(1).write.mode("append").parquet(log)
+    return start
+
+
 def with_event_time(events: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
     return events.withColumn("event_time", wall_to_instant(F.col("timestamp"))).withWatermark(
         "event_time", lateness)
@@ -103,10 +125,14 @@ def read_changelog(spark: SparkSession, path: str, keys: list[str],
 
 # --- jobs ------------------------------------------------------------------------
 
-def stream_clickstream_ingest(spark: SparkSession, events: DataFrame, sink: str,
-                              checkpoint: str, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Append de-duplicated clickstream rows to a Parquet event table; return the table."""
-    rows = dedup_events(events, lateness).select("event_id", "user_id", "event_type", "timestamp")
+def stream_clickstream_ingest(spark: SparkSession, events: DataFrame, sink: str, checkpoint: str) -> DataFrame:
+    """Append each event to a Parquet event table when it first arrives; return the table.
+
+    The state holds the id of every event and never expires: late rows stay and late copies
+    go, whatever their time. It grows with the distinct events, so large streams should keep
+    it on disk (the RocksDB state store). Copies are equal rows, so any of one batch may stay.
+    """
+    rows = events.dropDuplicates(["event_id"]).select("event_id", "user_id", "event_type", "timestamp")
     run_to_completion(rows.writeStream.format("parquet").outputMode("append")
                       .option("path", sink).option("checkpointLocation", checkpoint))
     return spark.read.schema(schema_of("clickstream_events")).parquet(sink)
@@ -152,17 +178,24 @@ def stream_tracking_coverage(spark: SparkSession, events: DataFrame, users: Data
 
 def stream_user_journey(spark: SparkSession, events: DataFrame, users: DataFrame,
                         sink: str, checkpoint: str) -> DataFrame:
-    """Per-user onboarding flags kept current as events arrive; users without events get zeros."""
-    types = [e for _, e in ONBOARDING_STEPS]
-    flags = (events.where(F.col("event_type").isin(types))
+    """Per-user onboarding flags, merged into a table keyed by user as events arrive.
+
+    Flags are only ever set, so the row with more of them is the later one, and a batch that
+    is replayed after a stop changes nothing. Users without events get zeros.
+    """
+    names = [n for n, _ in ONBOARDING_STEPS]
+    flags = (events.where(F.col("event_type").isin([e for _, e in ONBOARDING_STEPS]))
              .groupBy("user_id")
              .agg(*[F.max(F.when(F.col("event_type") == e, F.lit(1)).otherwise(F.lit(0)))
                     .alias(name) for name, e in ONBOARDING_STEPS]))
-    run_to_completion(flags.writeStream.outputMode("update")
-                      .foreachBatch(changelog_writer(sink))
+    schema = T.StructType([T.StructField("user_id", T.LongType()), *[T.StructField(n, T.IntegerType()) for n in names]])
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_latest(spark, batch, sink, "user_id", [sum((F.col(n) for n in names), F.lit(0))], schema, buckets=16)
+
+    run_to_completion(flags.writeStream.outputMode("update").foreachBatch(merge)
                       .option("checkpointLocation", checkpoint))
-    names = [n for n, _ in ONBOARDING_STEPS]
-    current = read_changelog(spark, sink, ["user_id"], ["user_id", *names])
+    current = spark.read.schema(schema).parquet(sink)
     out = users.select("user_id", "country").join(current, "user_id", "left")
     return out.select("user_id", "country", *[
         F.coalesce(F.col(n), F.lit(0)).cast("int").alias(n) for n in names])

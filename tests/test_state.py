@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from bazaarlens import jobs
 from bazaarlens.operators import events, funnels, quality
 from bazaarlens.sources import ingest, load
 from bazaarlens.sources.schema import schema_of
@@ -199,3 +200,28 @@ def test_merges_keep_earlier_rows_without_success_markers(spark, scratch):
         assert sorted(r.event_id for r in merged.collect()) == [1, 2]
     finally:
         spark.conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
+
+
+def test_late_rows_stay_and_late_copies_go_over_restarts(spark, scratch):
+    # The last runs bring a row that is weeks late, and copies of rows from the first run.
+    runs = [[(1, 1, "app_opened", day(1)), (2, 1, "app_opened", day(30))], [(3, 1, "app_opened", day(60))],
+            [(1, 1, "app_opened", day(1)), (4, 1, "app_opened", day(2))], [(2, 1, "app_opened", day(30))], []]
+    for step, rows in enumerate(runs):
+        _write_batch(f"{scratch}/in/clickstream_events", f"part-{step}", rows)
+        stream = streams.read_table_stream(spark, f"{scratch}/in", "clickstream_events", 1)
+        table = streams.stream_clickstream_ingest(spark, stream, f"{scratch}/sink", f"{scratch}/checkpoint")
+    assert sorted(map(tuple, table.collect())) == sorted({row for rows in runs for row in rows})
+
+
+def test_streams_go_on_with_new_files_and_restart_when_old_ones_change(spark, scratch):
+    folder, path = f"{scratch}/tables", f"{scratch}/tables/clickstream_events.parquet"
+    spark.createDataFrame([(1, day(0), "UA", 1, None)], schema_of("users")).write.parquet(f"{folder}/users.parquet")
+    starts = []
+    for rows, mode in (([(1, 1, "app_opened", day(1))], "append"), ([(2, 1, "user_registered", day(1))], "append"),
+                       ([(3, 1, "app_opened", day(1))], "overwrite")):
+        _events(spark, rows).coalesce(1).write.mode(mode).parquet(path)
+        found = jobs.stream_clickstream_ingest(spark, folder)
+        starts.append((found.inputFiles()[0].split("/sink/")[0], sorted(r.event_id for r in found.collect())))
+        assert jobs.stream_user_journey(spark, folder).first().registered == int(2 in starts[-1][1])
+    assert [ids for _, ids in starts] == [[1], [1, 2], [3]]
+    assert starts[0][0] == starts[1][0] != starts[2][0]
