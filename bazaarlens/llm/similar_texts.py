@@ -283,7 +283,9 @@ def _similar_groups(docs: DataFrame, rule: Similarity, block: int) -> DataFrame:
                                        F.bit_xor(F.xxhash64("node")).alias("members")) \
         .where(F.col("n") > 1).groupBy("n", "members").agg(F.min("key").alias("key")).select("key")
     # Sketches join the few entries of shared lists before hot lists are dealt out in blocks.
-    members = stored(entries.join(lists, "key").join(nodes.select("node", "n_shingles", "sketch"), "node"), "sets")
+    # The first join is written on its own, or the exchange would not be read twice.
+    shared = stored(entries.join(lists, "key"), "sets")
+    members = stored(shared.join(nodes.select("node", "n_shingles", "sketch"), "node"), "sets")
     groups = connected_components(_links(
         _in_blocks(members, "key", 4 * block).drop("key"), _by_sketch, rule))
 
