@@ -19,7 +19,9 @@ from bazaarlens.plans import study
 from bazaarlens.session import work_path
 from bazaarlens.sources import ingest, load
 from bazaarlens.sources.schema import schema_of
-from bazaarlens.sources.tables import MarketTables, snapshot_id, table_files
+from bazaarlens.sources.tables import (
+    MarketTables, read_with_stored_money, snapshot_id, table_files,
+)
 from bazaarlens.streaming import streams
 
 
@@ -389,7 +391,8 @@ def foreign_key_check(spark, tables_dir):
 
 
 def column_constraint_check(spark, tables_dir):
-    return quality.column_constraint_check(_t(spark, tables_dir))
+    as_stored = {name: read_with_stored_money(spark, tables_dir, name) for name in MarketTables.names}
+    return quality.column_constraint_check(MarketTables.of(spark, **as_stored))
 
 
 def tracking_coverage(spark, tables_dir):

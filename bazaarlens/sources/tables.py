@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from bazaarlens.sources.schema import TABLE_COLUMNS, schema_of
 
@@ -48,6 +49,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schema_of(name)).parquet(table_path(root, name))
 
 
+def read_with_stored_money(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """One table with its declared schema, but money as its files hold it, so amounts that
+    are too large or too fine can be seen."""
+    declared, stored = schema_of(name), spark.read.parquet(table_path(root, name)).schema
+    types = {f.name: f.dataType for f in stored}
+    return spark.read.schema(T.StructType([
+        T.StructField(f.name, types.get(f.name, f.dataType), True, f.metadata) if isinstance(f.dataType, T.DecimalType)
+        else f for f in declared])).parquet(table_path(root, name))
+
+
 class MarketTables:
     """The eleven tables of one snapshot, read lazily by attribute or key.
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from bazaarlens import jobs
 from bazaarlens.operators import catalog, facts, funnels, revenue
+from bazaarlens.sources.schema import TABLE_COLUMNS
 
 from tables import day, frames, money
 
@@ -95,3 +97,16 @@ def test_tables_register_as_views_for_sql(spark, data_dir):
     assert "listings" in t.register_views()
     n = spark.sql("SELECT count(*) FROM listings WHERE status = 'active'").collect()[0][0]
     assert n == t.listings.where("status = 'active'").count()
+
+
+def test_amounts_too_wide_for_their_column_are_counted(spark, scratch):
+    t = frames(spark)
+    for name in TABLE_COLUMNS:
+        rows = t[name]
+        if name == "deals":
+            rows = spark.sql("""SELECT deal_id, deal_id AS booking_id, CAST(amount AS decimal(14,3)) AS deal_amount,
+                CAST(NULL AS timestamp_ntz) AS closed_at FROM VALUES (1L, '99999999.99'), (2L, '100000000'),
+                (3L, '1.005'), (4L, '1.5'), (5L, NULL) AS v(deal_id, amount)""")
+        rows.write.parquet(f"{scratch}/{name}.parquet")
+    found = {(r.column_name, r.rule): r.violations for r in jobs.column_constraint_check(spark, scratch).collect()}
+    assert found["deal_amount", "decimal_precision"] == 2 and found["price", "decimal_precision"] == 0
