@@ -71,7 +71,7 @@ def _search(batches: Iterator[pa.RecordBatch], items: list[tuple[int, str, int]]
     for batch in batches:
         rows = []
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-            text = plain(text.as_py().decode("utf-8", "replace"))
+            text = f" {plain(text.as_py().decode('utf-8', 'replace'))} "
             best: dict[int, int] = {}
             checked: dict[int, set[int]] = {}
             for end, (length, owners) in automaton.iter(text):
@@ -98,7 +98,9 @@ def _blocks(benchmark: DataFrame, error_share: float, min_chars: int, block_char
         item = plain(row.text or "")
         if len(item) >= min_chars:
             block.append((row.item_id, item, int(len(item) * error_share)))
-            size += len(item)
+        elif item:
+            block.append((row.item_id, f" {item} ", 0))
+        size += len(item)
         if size >= block_chars:
             yield block
             block, size = [], 0
@@ -111,8 +113,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, error_share: float = 0.05,
     """(doc_id, item_id, edits) of each benchmark item found in each document.
 
     ``error_share`` of an item's characters may be edited. Items under ``min_chars``
-    plain characters are left out: such phrases occur in any text. Null texts
-    contain nothing; equal rows are reported once each; ids may be null.
+    plain characters must occur unchanged and as whole words. Answers of a word or two
+    occur in any text, so leave them out of the benchmark. Null texts contain nothing; equal rows are reported once each; ids may be null.
     """
     rows = docs.select(F.col("doc_id").cast("long"), as_bytes("text").alias("text"))
     schema = "doc_id long, item_id long, edits long"

@@ -60,16 +60,17 @@ def source_targets(sizes: DataFrame, budget_share: float, max_epochs: int) -> Da
 
 def mix_sources(sized: DataFrame, weight: Column | None = None, budget_share: float = 1.5,
                 max_epochs: int = 2, bucket_bits: int = 12, time_steps: int = 1 << 16) -> DataFrame:
-    """How many times the mix serves each document.
+    """How many times the mix serves each document, and when.
 
     ``sized`` has the columns source and size (words) and ``key``, a hash that
     shuffles the documents; further columns pass through. ``weight`` is computed
     on a table with one row per source and defaults to :func:`cycle_weights`.
-    Adds source_size, target and times (0 to ``max_epochs``). Equal rows are
-    separate documents; a document without words is never served, and an empty
+    Adds source_size, target, times (0 to ``max_epochs``) and finish_times, one for
+    each time served: sorted by them, all sources keep their shares throughout. The
+    budget is spent near time 1. Equal rows are separate documents; a document without words is never served, and an empty
     table gives an empty result. Columns with the names of the added ones are replaced.
     """
-    sized = sized.drop("source_size", "target", "times")
+    sized = sized.drop("source_size", "target", "times", "finish_times")
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     sizes = sizes.withColumn("weight", cycle_weights(sizes) if weight is None else weight)
     targets = source_targets(sizes, budget_share, max_epochs)
@@ -88,8 +89,10 @@ def mix_sources(sized: DataFrame, weight: Column | None = None, budget_share: fl
 
     # Every epoch is one more arrival, a full source later. At time 1 all sources
     # have just reached their targets and the budget is spent.
-    steps = [F.floor((F.col("_served") + F.col("source_size") * epoch) / F.col("target") * time_steps)
-             for epoch in range(max_epochs)]
+    finish = [F.try_divide(F.col("_served") + F.col("source_size") * epoch, F.col("target"))
+              for epoch in range(max_epochs)]
+    # Steps get longer after that, so few are left for large sources with small targets.
+    steps = [F.floor(F.when(time > 1, 1 + F.log(time)).otherwise(time) * time_steps) for time in finish]
     per_step = queued.where(F.col("size") > 0).select("size", F.explode(F.array(*steps)).alias("step")) \
         .groupBy("step").agg(F.sum("size").alias("words"))
     before = F.sum("words").over(Window.orderBy("step")) - F.col("words")
@@ -99,6 +102,7 @@ def mix_sources(sized: DataFrame, weight: Column | None = None, budget_share: fl
         .agg(F.max("step")).scalar()
     times = sum((F.when(step <= last, 1).otherwise(0) for step in steps), F.lit(0))
     return queued.withColumn("times", F.when(F.col("size") > 0, times).otherwise(0)) \
+        .withColumn("finish_times", F.slice(F.array(*finish), F.lit(1), F.col("times"))) \
         .drop("_slice", "_inside", "_served")
 
 

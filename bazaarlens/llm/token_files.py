@@ -1,6 +1,6 @@
 """Write token ids as Arrow files of equal-length sequences, and read documents back.
 
-Documents are sorted by id over range partitions, and every partition writes two
+Documents are sorted over range partitions, by id or as asked, and every partition writes two
 files in the Arrow file format. ``*.ids.arrow`` holds record batches with the
 fixed-size-list columns ``input_ids`` and ``attention_mask``: memory-mapped, any
 sequence is an array without a copy. Documents follow each other without gaps;
@@ -35,28 +35,45 @@ SPANS = "doc_id long, start long, n_tokens long, ids_crc32 long"
 #: Words kept with their ids by each Python worker: at most, and after making room.
 #: The first ones stay, since frequent words come early.
 CACHED_WORDS, KEPT_WORDS = 300_000, 150_000
-#: Marks that are tokens of their own after a letter.
+#: Marks that may be tokens of their own after a letter.
 MARKS = b".,;:!?"
+#: Shows whether a tokenizer treats words alike alone and in a text, whatever lies between them.
+PROBE = "One two, three  four.\n5 6\tseven; (8) x-y: don't! Why? Why?! é ß 中文 12 345, \r\n end".encode()
 
 
 @lru_cache(maxsize=2)
-def word_encoder(tokenizer_json: str, dtype: str) -> Callable[[bytes], bytes]:
-    """A function from a text to its ids as bytes, for tokenizers that never join words.
+def text_encoder(tokenizer_json: str, dtype: str) -> Callable[[bytes], bytes]:
+    """A function from a text to its ids as bytes.
 
-    No token of such a tokenizer spans white space or joins a letter to a mark, so
-    each distinct word is encoded once, without a mark at its end, and reused.
+    Where no token spans white space or joins a letter to a mark, each distinct word
+    is encoded once and reused. Other tokenizers get whole texts.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
+
+    def encode_all(texts: list[bytes]) -> list[bytes]:
+        encodings = tokenizer.encode_batch_fast([t.decode("utf-8", "replace") for t in texts],
+                                                add_special_tokens=False)
+        return [np.array(e.ids, dtype).tobytes() for e in encodings]
+
+    def encode_whole(text: bytes) -> bytes:
+        return encode_all([text])[0]
+
+    by_word = _word_encoder(encode_all)
+    spaced = any(len(t.content.split()) != 1 or t.lstrip or t.rstrip
+                 for t in tokenizer.get_added_tokens_decoder().values())
+    return encode_whole if spaced or by_word(PROBE) != encode_whole(PROBE) else by_word
+
+
+def _word_encoder(encode_all: Callable[[list[bytes]], list[bytes]]) -> Callable[[bytes], bytes]:
+    """Encode a text word by word, each without a mark at its end, and remember the words."""
     known: dict[bytes, bytes] = {}
 
     def learn(words: Iterable[bytes]) -> None:
         words = list(words)
-        encodings = tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words],
-                                                add_special_tokens=False)
-        known.update((w, np.array(e.ids, dtype).tobytes()) for w, e in zip(words, encodings))
+        known.update(zip(words, encode_all(words)))
 
     learn(MARKS[i:i + 1] for i in range(len(MARKS)))
 
@@ -79,7 +96,7 @@ def word_encoder(tokenizer_json: str, dtype: str) -> Callable[[bytes], bytes]:
 
 def _write(batches: Iterator[pa.RecordBatch], tokenizer_json: str, dtype: str, folder: str,
            length: int, end_id: int) -> Iterator[pa.RecordBatch]:
-    encode, end = word_encoder(tokenizer_json, dtype), np.array([end_id], dtype).tobytes()
+    encode, end = text_encoder(tokenizer_json, dtype), np.array([end_id], dtype).tobytes()
     width, rows = np.dtype(dtype).itemsize, 256
     fs, root = pyarrow.fs.FileSystem.from_uri(folder)
     part = TaskContext.get().partitionId()
@@ -128,12 +145,13 @@ def _write(batches: Iterator[pa.RecordBatch], tokenizer_json: str, dtype: str, f
 
 
 def write_sequences(docs: DataFrame, tokenizer_file: str, folder: str, length: int = 2048,
-                    end_id: int = 1) -> DataFrame:
-    """Tokenize documents in the order of doc_id, write the files and return their table.
+                    end_id: int = 1, order: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """Tokenize documents in the given order, write the files and return their table.
 
-    ``docs`` has doc_id and text; other columns are ignored. A null text is an
-    empty one, which leaves only its end id. Null ids come first; documents with
-    equal ids are written one after the other. An empty table gives no documents.
+    ``docs`` has doc_id, text and the columns of ``order``; others are ignored. A
+    null text is an empty one, which leaves only its end id. Nulls come first in the
+    order; documents with equal values are written one after the other. An empty
+    table gives no documents.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         tokenizer_json = f.read()
@@ -142,9 +160,11 @@ def write_sequences(docs: DataFrame, tokenizer_file: str, folder: str, length: i
     dtype = "uint16" if Tokenizer.from_str(tokenizer_json).get_vocab_size() < 1 << 16 else "uint32"
     fs, root = pyarrow.fs.FileSystem.from_uri(folder)
     fs.create_dir(root)
-    ordered = docs.select(F.col("doc_id").cast("long"), as_bytes("text").alias("text")) \
-        .repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    files = ordered.mapInArrow(partial(_write, tokenizer_json=tokenizer_json, dtype=dtype,
+    places = [f"_place{i}" for i in range(len(order))]
+    ordered = docs.select(F.col("doc_id").cast("long"), as_bytes("text").alias("text"),
+                          *[F.col(c).alias(place) for c, place in zip(order, places)]) \
+        .repartitionByRange(*places).sortWithinPartitions(*places)
+    files = ordered.select("doc_id", "text").mapInArrow(partial(_write, tokenizer_json=tokenizer_json, dtype=dtype,
                                        folder=folder, length=length, end_id=end_id), FILES)
     return stored(files, "token-files")
 

@@ -24,7 +24,10 @@ from bazaarlens.session import build_session, stored
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop repetitive and depleted documents, and lines that a host prints on many pages."""
+    """Drop repetitive and depleted documents, and lines that a host prints on many pages.
+
+    Null and empty texts have fewer words than a document needs, so they go.
+    """
     text = without_lines("text", "source", "removed_lines")
     kept = filter_documents(docs).where("kept").withColumn("text", text)
     return kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)) \
@@ -49,25 +52,36 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop every document that contains an item of the benchmark."""
+    """Drop every document that contains an item of the benchmark; null and empty texts stay."""
     benchmark = spark.read.parquet(f"{tables_dir.rstrip('/')}/benchmark.parquet")
     leaked = find_leaks(docs, benchmark).select(F.col("doc_id").alias("_leaked")).distinct()
     return docs.join(leaked, F.col("doc_id").eqNullSafe(F.col("_leaked")), "left_anti")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Give every source its share of the mix; a document served twice has two rows."""
+    """Give every source its share of the mix; a document served twice has two rows.
+
+    The rows are sorted by finish time, so each source keeps its share throughout and
+    the two rows lie far apart. Documents without words are never served.
+    """
     key = F.xxhash64("doc_id", "source", "text")
     sized = stored(docs.select("source", count_words(F.col("text")).alias("size"), key.alias("key")), "mix")
-    times = mix_sources(sized).groupBy(F.col("key").alias("_key")).agg(F.max("times").alias("_times"))
-    return docs.join(times.where("_times > 0"), key == F.col("_key")).withColumn(
-        "_turn", F.explode(F.sequence(F.lit(1), "_times"))).select(*docs.columns)
+    times = mix_sources(sized).where("times > 0").groupBy(F.col("key").alias("_key")).agg(
+        F.max("finish_times").alias("_times"))
+    return docs.join(times, key == F.col("_key")).withColumn("_time", F.explode("_times")) \
+        .orderBy("_time", "_key").select(*docs.columns)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Write the token files and list where each document lies in them."""
+    """Write the token files in the order of the mix and list where each document lies in them.
+
+    That order is the one of the rows in the files ``docs`` is read from. A null text
+    leaves only its end id.
+    """
     folder = new_folder(spark)
-    return read_documents(write_sequences(docs, default_tokenizer(), folder), folder)
+    file = docs.metadataColumn("_metadata")
+    placed = docs.select("doc_id", "text", file["file_name"].alias("file"), file["row_index"].alias("row"))
+    return read_documents(write_sequences(placed, default_tokenizer(), folder, order=("file", "row")), folder)
 
 
 STAGES = [

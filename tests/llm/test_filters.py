@@ -138,6 +138,9 @@ def test_leaks_are_found_despite_edits(spark):
     edited = items[1].replace("a", "z", 4)
     docs = table(spark, [f"Start, {items[0].upper()}! End", edited, items[2][:90], None, "", items[0]])
     benchmark = spark.createDataFrame([*enumerate(items), (8, None), (9, "short")], "item_id long, text string")
+    short = spark.createDataFrame([(7, "The end?"), (6, "nd")], "item_id long, text string")
+    ends = table(spark, ["This is\nTHE END", "bathe ends", "the, end", None])
+    assert sorted(map(tuple, find_leaks(ends, short).collect())) == [(0, 7, 0), (2, 7, 0)]
     # Small blocks of items read the documents several times.
     for block in (100, 4_000_000):
         rows = find_leaks(docs, benchmark, block_chars=block).collect()

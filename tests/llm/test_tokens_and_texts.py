@@ -16,7 +16,7 @@ from bazaarlens.llm import language, mixing, url_filter
 from bazaarlens.llm.private_data import Surrogates, replace_entities, replace_private_data
 from bazaarlens.llm.token_counts import (SPACE, PieceCounter, document_token_counts, load_vocabulary,
                                            train)
-from bazaarlens.llm.token_files import default_tokenizer, read_documents, write_sequences
+from bazaarlens.llm.token_files import read_documents, write_sequences
 from bazaarlens.session import stored
 
 
@@ -95,16 +95,18 @@ def test_token_counts_rest_on_probabilities_of_the_pieces(spark, data_dir):
     assert counted == pytest.approx(sum(len(merges.encode(r.text or "")) for r in docs.collect()), rel=0.05)
 
 
-def test_token_files_give_back_every_document(spark, odd_texts, scratch):
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_token_files_give_back_every_document(spark, odd_texts, scratch, name):
     from tokenizers import Tokenizer
 
-    tokenizer, at, want = Tokenizer.from_file(default_tokenizer()), 0, []
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    tokenizer, at, want = Tokenizer.from_file(vocabulary), 0, []
     for i, text in enumerate(odd_texts):
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [1]
         want.append((i, at, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())))
         at += len(ids)
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(odd_texts)], "doc_id long, text string, start int")
-    files = write_sequences(docs.repartition(4), default_tokenizer(), scratch, length=64)
+    files = write_sequences(docs.repartition(4), vocabulary, scratch, length=64)
     assert sorted(map(tuple, read_documents(files, scratch).collect())) == want
     total = 0
     for file in files.collect():
@@ -113,7 +115,7 @@ def test_token_files_give_back_every_document(spark, odd_texts, scratch):
             batch.column("input_ids").values.to_numpy(zero_copy_only=True)
             total += batch.column("attention_mask").values.true_count
     assert total == at
-    empty = write_sequences(docs.where("false"), default_tokenizer(), scratch)
+    empty = write_sequences(docs.where("false"), vocabulary, scratch)
     assert read_documents(empty, scratch).count() == 0
 
 
@@ -198,6 +200,25 @@ def test_address_parts_rules_and_model(spark):
     assert got == cases
 
 
+def test_token_files_keep_the_order_of_the_mix(spark):
+    rng = random.Random(8)
+    rows = [(i, source, " ".join(rng.choices("abcdefgh", k=rng.randrange(5, 30))))
+            for i, source in enumerate(["a"] * 1500 + ["b"] * 900 + ["c"] * 600)]
+    docs = stored(spark.createDataFrame(rows, "doc_id long, source string, text string"), "test")
+    mixed = stored(corpus_pipeline.mix_to_weights(spark, docs, ""), "test")
+    written = [r.doc_id for r in corpus_pipeline.write_tokens(spark, mixed, "").orderBy("start").collect()]
+    assert len(written) == mixed.count() > len(set(written))
+    sources = np.array([rows[i][1] for i in written])
+    for source in "abc":
+        share = (sources == source).mean()
+        for stretch in np.array_split(sources, 10):
+            assert (stretch == source).mean() == pytest.approx(share, abs=0.04)
+    last = {}
+    for at, i in enumerate(written):
+        assert at - last.get(i, -len(rows)) > 500
+        last[i] = at
+
+
 def test_pipeline_runs_on_odd_rows_and_keeps_clean_documents(spark, data_dir):
     folder = f"{data_dir}/odd"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
