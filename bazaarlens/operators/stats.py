@@ -153,37 +153,39 @@ _COUNTS_SCHEMA = T.StructType([
 ])
 _SUMS_SCHEMA = T.StructType([
     T.StructField("grp", T.StringType()), T.StructField("replicate", T.IntegerType()),
-    T.StructField("total", T.DoubleType()),
+    T.StructField("total", T.LongType()),
 ])
 
 
-def bootstrap_mean_diff(df: DataFrame, key: str, group: str, value: str, a: str, b: str,
+def bootstrap_mean_diff(df: DataFrame, group: str, value: str, a: str, b: str,
                         replicates: int = 10000, seed: int = 42,
-                        bucket_rows: int = 16384, counts_per_task: int = 5_000_000) -> DataFrame:
+                        bucket_amounts: int = 4096, counts_per_task: int = 5_000_000) -> DataFrame:
     """Bootstrap replicates of mean(value | a) - mean(value | b).
 
     Each replicate draws n_a values of group ``a`` and n_b of group ``b``
-    uniformly with replacement. Rather than shuffling replicates x n draws,
-    each group is split into hash buckets of about ``bucket_rows`` units; per
-    replicate the number of draws landing in each bucket is multinomial over
-    the bucket sizes (drawn per block of replicates), and each bucket then
-    draws its share among its own sorted values with NumPy. Randomness is keyed
-    by (seed, group, bucket or block), so partitioning never changes the rows.
-    Returns (replicate, diff); no rows when a group is empty.
+    uniformly with replacement. How often a replicate draws each distinct amount is
+    multinomial, so the cost follows the number of amounts and not that of rows. Each
+    group's amounts are split into hash buckets of about ``bucket_amounts``; the draws
+    that land in each bucket are counted first (per block of replicates), and each
+    bucket then deals its share among its own amounts with NumPy. Randomness is keyed
+    by (seed, group, bucket or block) and sums are whole cents, so partitioning never
+    changes the rows. Values are rounded to cents. Returns (replicate, diff); no rows
+    when a group is empty.
     """
     vals = (df.where(F.col(group).isin(a, b) & F.col(value).isNotNull())
-            .select(F.col(group).cast("string").alias("grp"),
-                    F.col(key).alias("unit"), F.col(value).cast("double").alias("v")))
-    sizes = vals.groupBy("grp").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy(F.col(group).cast("string").alias("grp"),
+                     F.round(F.col(value) * 100).cast("long").alias("cents"))
+            .agg(F.count(F.lit(1)).alias("times")))
+    sizes = vals.groupBy("grp").agg(F.sum("times").alias("n"), F.count(F.lit(1)).alias("amounts"))
     sizes = sizes.withColumn(
-        "buckets", F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(bucket_rows))).cast("int"))
+        "buckets", F.ceil(F.col("amounts") / F.lit(bucket_amounts)).cast("int"))
     sizes = sizes.withColumn("blocks", F.least(F.lit(replicates), F.greatest(F.lit(1), F.ceil(
         F.lit(replicates) * F.col("buckets") / F.lit(counts_per_task)))).cast("int"))
     sizes = sizes.withColumn("per_block", F.ceil(F.lit(replicates) / F.col("blocks")).cast("int"))
     # One row per group (two rows): the join below is bounded by construction.
     vals = vals.join(F.broadcast(sizes), "grp").withColumn(
-        "bucket", F.pmod(F.xxhash64("unit", F.lit(seed)), F.col("buckets")).cast("int"))
-    bucket_sizes = vals.groupBy("grp", "bucket").agg(F.count(F.lit(1)).alias("size"))
+        "bucket", F.pmod(F.xxhash64("cents", F.lit(seed)), F.col("buckets")).cast("int"))
+    bucket_sizes = vals.groupBy("grp", "bucket").agg(F.sum("times").alias("size"))
     blocks = sizes.select(
         "grp", "n", "per_block",
         F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
@@ -217,26 +219,16 @@ def bootstrap_mean_diff(df: DataFrame, key: str, group: str, value: str, a: str,
             return pd.DataFrame({"grp": [], "replicate": [], "total": []})
         grp = values["grp"].iloc[0]
         bucket = int(values["bucket"].iloc[0])
-        v = values.sort_values("unit")["v"].to_numpy()
+        values = values.sort_values("cents")
+        cents, times = values["cents"].to_numpy(), values["times"].to_numpy()
         counts = counts.sort_values("replicate")
         k = counts["draws"].to_numpy()
         label = int.from_bytes(str(grp).encode()[:8].ljust(8, b"\0"), "little")
         rng = np.random.default_rng([seed, label, 1_000_000 + bucket])
-        totals = np.empty(len(k))
-        # Replicates are drawn in chunks so memory stays near chunk_draws values.
-        chunk_draws = 4_000_000
-        start = 0
-        while start < len(k):
-            stop = start + 1
-            budget = int(k[start])
-            while stop < len(k) and budget + int(k[stop]) <= chunk_draws:
-                budget += int(k[stop])
-                stop += 1
-            part = k[start:stop]
-            picks = v[rng.integers(0, len(v), size=int(part.sum()))]
-            owner = np.repeat(np.arange(len(part)), part)
-            totals[start:stop] = np.bincount(owner, weights=picks, minlength=len(part))
-            start = stop
+        # Replicates are drawn in chunks so memory stays near four million counts.
+        chunk = max(1, 4_000_000 // len(cents))
+        totals = np.concatenate([rng.multinomial(k[i:i + chunk], times / times.sum()) @ cents
+                                 for i in range(0, len(k), chunk)])
         return pd.DataFrame({"grp": grp, "replicate": counts["replicate"].to_numpy(),
                              "total": totals})
 
@@ -244,8 +236,9 @@ def bootstrap_mean_diff(df: DataFrame, key: str, group: str, value: str, a: str,
             .cogroup(draws.groupBy("grp", "bucket"))
             .applyInPandas(bucket_sums, _SUMS_SCHEMA))
     means = sums.join(F.broadcast(sizes.select("grp", "n")), "grp").groupBy("replicate").agg(
-        F.sum(F.when(F.col("grp") == a, F.col("total") / F.col("n"))).alias("mean_a"),
-        F.sum(F.when(F.col("grp") == b, F.col("total") / F.col("n"))).alias("mean_b"))
+        *[(F.sum(F.when(F.col("grp") == label, F.col("total")))
+           / F.max(F.when(F.col("grp") == label, F.col("n") * 100))).alias(mean)
+          for label, mean in ((a, "mean_a"), (b, "mean_b"))])
     return means.where(F.col("mean_a").isNotNull() & F.col("mean_b").isNotNull()).select(
         F.col("replicate").cast("int"), (F.col("mean_a") - F.col("mean_b")).alias("diff"))
 

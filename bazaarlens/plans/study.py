@@ -24,7 +24,7 @@ def bootstrap_gmv_replicates(t: MarketTables, replicates: int = 10000,
                              seed: int = 42) -> DataFrame:
     """Bootstrap replicates of the UA minus PL difference in mean GMV per user."""
     gmv = gmv_per_user(t)
-    return stats.bootstrap_mean_diff(gmv, "user_id", "country", "gmv", "UA", "PL",
+    return stats.bootstrap_mean_diff(gmv, "country", "gmv", "UA", "PL",
                                      replicates=replicates, seed=seed)
 
 

@@ -57,8 +57,8 @@ def _values(spark, n_a=900, n_b=500, seed=3):
 
 def test_bootstrap_matches_sampling_theory(spark):
     df, a, b = _values(spark)
-    reps = stats.bootstrap_mean_diff(df, "k", "c", "v", "UA", "PL", replicates=4000,
-                                     seed=42, bucket_rows=128).toPandas()
+    reps = stats.bootstrap_mean_diff(df, "c", "v", "UA", "PL", replicates=4000,
+                                     seed=42, bucket_amounts=128).toPandas()
     assert len(reps) == 4000 and reps.replicate.min() == 1 and reps.replicate.max() == 4000
     d = a.mean() - b.mean()
     se = np.sqrt(a.var() / len(a) + b.var() / len(b))
@@ -68,17 +68,27 @@ def test_bootstrap_matches_sampling_theory(spark):
 
 def test_bootstrap_rows_do_not_depend_on_partitioning(spark):
     df, _, _ = _values(spark, 300, 200)
-    one = stats.bootstrap_mean_diff(df.coalesce(1), "k", "c", "v", "UA", "PL", replicates=300,
-                                    bucket_rows=64, counts_per_task=200).orderBy("replicate")
-    many = stats.bootstrap_mean_diff(df.repartition(7, "v"), "k", "c", "v", "UA", "PL",
-                                     replicates=300, bucket_rows=64, counts_per_task=200)
+    one = stats.bootstrap_mean_diff(df.coalesce(1), "c", "v", "UA", "PL", replicates=300,
+                                    bucket_amounts=64, counts_per_task=200).orderBy("replicate")
+    many = stats.bootstrap_mean_diff(df.repartition(7, "v"), "c", "v", "UA", "PL",
+                                     replicates=300, bucket_amounts=64, counts_per_task=200)
     rows = one.collect()
     assert len(rows) == 300 and rows == many.orderBy("replicate").collect()
 
 
+def test_bootstrap_of_two_amounts_counts_draws(spark):
+    # One of four values is 3.10, so 400 draws take it Binomial(400, 1/4) times.
+    rows = [("UA", 3.10 if i % 4 == 0 else 0.0) for i in range(400)] + [("PL", 0.05)]
+    df = spark.createDataFrame(rows, "c string, v double")
+    diff = stats.bootstrap_mean_diff(df, "c", "v", "UA", "PL", replicates=2000).toPandas()["diff"]
+    times = (diff + 0.05) * 400 / 3.10
+    assert np.allclose(times, times.round()) and times.mean() == pytest.approx(100, abs=1)
+    assert times.std() == pytest.approx(75 ** 0.5, rel=0.06)
+
+
 def test_bootstrap_without_a_group_gives_no_rows(spark):
     df = spark.createDataFrame([(1, "UA", 1.0)], "k bigint, c string, v double")
-    assert stats.bootstrap_mean_diff(df, "k", "c", "v", "UA", "PL", replicates=10).count() == 0
+    assert stats.bootstrap_mean_diff(df, "c", "v", "UA", "PL", replicates=10).count() == 0
 
 
 def test_interval_takes_zero_based_positions_without_interpolation(spark):
