@@ -109,7 +109,7 @@ def common_shingles(texts: DataFrame, rule: Similarity, share: float = 0.002) ->
     report only theirs. Their number is at most the mean set size divided by the
     share, whatever the size of the corpus. Only the order of lists depends on it.
     """
-    counts = texts.mapInArrow(partial(_common, rule=rule, share=share), "shingle long, n long") \
+    counts = stored(texts.mapInArrow(partial(_common, rule=rule, share=share), "shingle long, n long"), "sets") \
         .groupBy("shingle").agg(F.sum("n").alias("n"))
     rows = texts.count()
     found = counts.where(F.col("n") >= share * rows).select("shingle").toPandas()["shingle"]
@@ -173,19 +173,20 @@ def _links(rows: DataFrame, link: Callable[[pa.Table, Similarity], _Forest], rul
            ) -> DataFrame:
     """Links within each block, as pairs of nodes."""
     def in_bucket(table: pa.Table) -> pa.Table:
-        table = table.sort_by("block")
         blocks = table.column("block").to_numpy()
-        cuts = np.flatnonzero(np.append(True, blocks[1:] != blocks[:-1]))
+        order = np.argsort(blocks, kind="stable")
+        cuts = np.flatnonzero(np.diff(blocks[order])) + 1
         src, dst = [], []
-        for start, end in zip(cuts, np.append(cuts[1:], len(blocks))):
-            part = table.slice(start, end - start)
+        for rows in np.split(order, cuts):
+            part = table.take(pa.array(rows))
             nodes = part.column("node").to_numpy()
             for i, j in link(part, rule).links:
                 src.append(nodes[i])
                 dst.append(nodes[j])
+            pa.default_memory_pool().release_unused()
         return pa.table({"src": pa.array(src, pa.int64()), "dst": pa.array(dst, pa.int64())})
 
-    return rows.groupBy("bucket").applyInArrow(in_bucket, "src long, dst long")
+    return stored(rows.groupBy("bucket").applyInArrow(in_bucket, "src long, dst long"), "sets")
 
 
 def _by_sketch(part: pa.Table, rule: Similarity) -> _Forest:
@@ -212,17 +213,24 @@ def _by_overlap(part: pa.Table, rule: Similarity) -> _Forest:
     sets = [rule.shingles(t.as_py()) for t in part.column("text")]
     sizes = np.array([len(s) for s in sets])
     forest = _Forest(len(sets))
-    owners = np.repeat(np.arange(len(sets)), sizes)
+    owners = np.repeat(np.arange(len(sets), dtype=np.int32), sizes)
     _, lists, lengths = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    del sets
+    lists = lists.astype(np.int32)
     members = owners[np.argsort(lists, kind="stable")]
     starts, ends = np.cumsum(lengths) - lengths, np.cumsum(sizes)
-    for i in range(len(sets) - 1):
+
+    def count(mine: np.ndarray) -> np.ndarray:
+        n = lengths[mine]
+        places = np.repeat(starts[mine] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        return np.bincount(members[places], minlength=len(sizes))
+
+    for i in range(len(sizes) - 1):
         if forest.trees == 1:
             break
         mine = lists[ends[i] - sizes[i]:ends[i]]
-        n = lengths[mine]
-        places = np.repeat(starts[mine] - np.cumsum(n) + n, n) + np.arange(n.sum())
-        overlap = np.bincount(members[places], minlength=len(sets))[i + 1:]
+        # Long lists are read in turns, half a million entries or so at a time.
+        overlap = sum(map(count, np.array_split(mine, lengths[mine].sum() // 500_000 + 1)))[i + 1:]
         union = sizes[i + 1:] + sizes[i] - overlap
         forest.link(i, i + 1 + np.flatnonzero(100 * overlap >= rule.percent * union))
     return forest
