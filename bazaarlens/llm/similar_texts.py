@@ -94,18 +94,29 @@ class Similarity:
 
 def _common(batches: Iterator[pa.RecordBatch], rule: Similarity, share: float
             ) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text", 8 << 20):
-        found, times = np.unique(np.concatenate([rule.shingles(t.as_py()) for t in batch.column("text")]),
-                                 return_counts=True)
-        frequent = times >= max(8, share * batch.num_rows)
-        yield pa.record_batch([pa.array(found[frequent].view(np.int64)), pa.array(times[frequent])],
-                              names=["shingle", "n"])
+    def frequent(sets: list[np.ndarray]) -> pa.RecordBatch:
+        found, times = np.unique(np.concatenate(sets), return_counts=True)
+        kept = times >= max(8, share * len(sets))
+        return pa.record_batch([pa.array(found[kept].view(np.int64)), pa.array(times[kept])],
+                               names=["shingle", "n"])
+
+    # About a million shingles are counted together, however small the batches are.
+    sets, held = [], 0
+    for batch in batches:
+        for text in batch.column("text"):
+            sets.append(rule.shingles(text.as_py()))
+            held += len(sets[-1])
+            if held >= 1_000_000:
+                yield frequent(sets)
+                sets, held = [], 0
+    if sets:
+        yield frequent(sets)
 
 
 def common_shingles(texts: DataFrame, rule: Similarity, share: float = 0.002) -> np.ndarray:
     """Shingles found in more than a share of all texts.
 
-    Such a shingle has at least that share in some batch of texts, so batches
+    Such a shingle has at least that share in some run of texts, so runs
     report only theirs. Their number is at most the mean set size divided by the
     share, whatever the size of the corpus. Only the order of lists depends on it.
     """
