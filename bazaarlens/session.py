@@ -80,7 +80,8 @@ def work_path(spark: SparkSession, job: str, source: str, *parts: str) -> str:
 
 
 #: Rows travel to Python workers in batches; long texts make the usual 10,000 rows too large.
-BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", str(8 << 20))
+#: Executors hold on to the buffers of the largest batches outside of their heap.
+BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", str(1 << 20))
 
 
 @contextmanager
