@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from bazaarlens.operators import (
     catalog, events, facts, funnels, graph, likelihood, liquidity, promotions, quality, revenue,
-    segments, sessions, similarity, stats,
+    search, segments, sessions, similarity, stats, winback,
 )
 from bazaarlens.plans import study
 from bazaarlens.session import work_path
@@ -80,6 +80,11 @@ def price_outliers_by_category(spark, tables_dir):
     return catalog.price_outliers_by_category(_t(spark, tables_dir).listings)
 
 
+def search_index(spark, tables_dir):
+    path = work_path(spark, "search", tables_dir, "listings")
+    return search.write_search_index(spark, _t(spark, tables_dir).listings, path)
+
+
 # --- demand -----------------------------------------------------------------------
 
 def demand_funnel(spark, tables_dir):
@@ -142,6 +147,15 @@ def promotion_uplift_by_category(spark, tables_dir):
     return segments.promotion_uplift_by_category(_t(spark, tables_dir))
 
 
+def cancelled_booking_alternatives(spark, tables_dir):
+    return winback.cancelled_booking_alternatives(_t(spark, tables_dir))
+
+
+def booking_paths(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    return sessions.booking_paths(t.view_bookings, t.clickstream_events)
+
+
 # --- ingest, facts and state ----------------------------------------------------------
 
 def ingest_marketplace_tables(spark, tables_dir):
@@ -219,6 +233,10 @@ def promotion_uplift_matched(spark, tables_dir):
     return promotions.promotion_uplift_matched(_t(spark, tables_dir))
 
 
+def promotion_repurchase(spark, tables_dir):
+    return promotions.promotion_repurchase(_t(spark, tables_dir))
+
+
 def deal_likelihood(spark, tables_dir):
     model = work_path(spark, "models", tables_dir, "deal_likelihood")
     return likelihood.deal_likelihood(_t(spark, tables_dir), model)
@@ -258,6 +276,10 @@ def weekly_listing_liquidity(spark, tables_dir):
     return liquidity.weekly_listing_liquidity(_t(spark, tables_dir))
 
 
+def listing_survival(spark, tables_dir):
+    return liquidity.listing_survival(_t(spark, tables_dir))
+
+
 def liquidity_difference_tests(spark, tables_dir):
     return liquidity.liquidity_difference_tests(_t(spark, tables_dir))
 
@@ -309,6 +331,10 @@ def daily_marketplace_metrics(spark, tables_dir):
     return revenue.daily_marketplace_metrics(_t(spark, tables_dir))
 
 
+def lifetime_revenue(spark, tables_dir):
+    return revenue.lifetime_revenue(_t(spark, tables_dir))
+
+
 # --- onboarding ---------------------------------------------------------------------
 
 def user_journey(spark, tables_dir):

@@ -7,7 +7,7 @@ listing. Bookings therefore never multiply users or listings.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bazaarlens.functions.expr import count_if, elapsed_days, elapsed_hours, pct, round_half_even
@@ -213,3 +213,24 @@ def liquidity_difference_tests(t: MarketTables) -> DataFrame:
         .withColumn("p", F.when(valid, chi_square_tail(F.col("chi_square"), F.col("degrees_of_freedom"))))
     return tested.select("cut", "segments", "listings", "sold", "chi_square", "degrees_of_freedom",
                          round_half_even("p", 6).alias("p_value"), (F.col("p") < 0.05).alias("differs"))
+
+
+def listing_survival(t: MarketTables) -> DataFrame:
+    """Share of active listings still waiting for a first booking, per category and day (Kaplan-Meier).
+
+    A listing without a booking has waited until the latest time in the tables and then
+    leaves the count. Listings whose bookings all lack a time are left out.
+    """
+    first = t.view_bookings.groupBy("listing_id").agg(F.min("booked_at").alias("first"), F.lit(True).alias("has_bookings"))
+    as_of = t.listings.agg(F.max("created_at").alias("at")).unionAll(t.view_bookings.agg(F.max("booked_at"))).agg(
+        F.max("at").alias("as_of"))
+    counted = t.listings.where(F.col("status") == "active").select("listing_id", "category_id", "created_at").join(
+        first, "listing_id", "left").where(F.col("has_bookings").isNull() | F.col("first").isNotNull())
+    waited = F.floor(elapsed_days("created_at", F.coalesce("first", "as_of")))
+    per_day = counted.join(F.broadcast(as_of)).groupBy("category_id", F.greatest(waited, F.lit(0)).alias("day")).agg(
+        F.count(F.lit(1)).alias("leaving"), F.count("first").alias("booked"))
+    later = Window.partitionBy("category_id").orderBy(F.desc("day"))
+    days = per_day.withColumn("at_risk", F.sum("leaving").over(later)).where(F.col("booked") > 0)
+    so_far = Window.partitionBy("category_id").orderBy("day")
+    return days.select("category_id", "day", "at_risk", "booked",
+                       F.product(1 - F.col("booked") / F.col("at_risk")).over(so_far).alias("share_waiting"))

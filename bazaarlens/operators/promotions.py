@@ -82,3 +82,28 @@ def promotion_uplift_matched(t: MarketTables) -> DataFrame:
     return sums.select(
         "groups", "promoted", "unpromoted", "unmatched_promoted", pct("p_booked", "promoted").alias("pct_promoted"),
         round_half_even(unpromoted).alias("pct_unpromoted"), round_half_even(promoted - unpromoted).alias("uplift"))
+
+
+def promotion_repurchase(t: MarketTables, outcome_days: int = 3, return_days: int = 14) -> DataFrame:
+    """Whether sellers buy promotion again after a first one that did or didn't bring a booking.
+
+    The first promotion brought a booking if its listing got one within ``outcome_days``.
+    A seller bought again within the ``return_days`` after those. Sellers for whom this
+    time isn't over yet don't count.
+    """
+    bought = t.listing_promotions.where(F.col("amount_paid").isNotNull() & F.col("purchased_at").isNotNull()).join(
+        t.listings.select("listing_id", "seller_id"), "listing_id").select("seller_id", "listing_id", "promo_id", "purchased_at")
+    known, over = (F.make_dt_interval(F.lit(d)) for d in (outcome_days, outcome_days + return_days))
+    first = bought.groupBy("seller_id").agg(F.min(F.struct("purchased_at", "promo_id", "listing_id")).alias("f")).select(
+        "seller_id", F.col("f.purchased_at").alias("t"), F.col("f.listing_id").alias("listing_id"))
+    first = first.join(F.broadcast(bought.agg(F.max("purchased_at").alias("latest"))), F.col("t") + over <= F.col("latest")).drop("latest")
+
+    booked = t.view_bookings.select("listing_id", "booked_at").join(first, "listing_id").where(
+        (F.col("booked_at") >= F.col("t")) & (F.col("booked_at") < F.col("t") + known)).select("seller_id").distinct()
+    again = bought.select("seller_id", "purchased_at").join(first, "seller_id").where(
+        (F.col("purchased_at") >= F.col("t") + known) & (F.col("purchased_at") < F.col("t") + over)).select("seller_id").distinct()
+    sellers = first.select("seller_id").join(booked.withColumn("b", F.lit(True)), "seller_id", "left").join(
+        again.withColumn("a", F.lit(True)), "seller_id", "left")
+    return sellers.groupBy(F.coalesce("b", F.lit(False)).alias("brought_booking")).agg(
+        F.count(F.lit(1)).alias("sellers"), count_if(F.col("a")).alias("bought_again")) \
+        .withColumn("pct_again", pct("bought_again", "sellers"))

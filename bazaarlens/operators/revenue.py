@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bazaarlens.functions.expr import money_total, pct, ratio, round_half_even
+from bazaarlens.functions.expr import elapsed_micros, money_total, pct, ratio, round_half_even
 from bazaarlens.operators.facts import gmv_per_user, listing_activity, seller_gmv
 from bazaarlens.operators.stats import prefix_counts, side_by_side, two_proportion_ztest
 from bazaarlens.sources.tables import MarketTables
@@ -183,3 +183,39 @@ def market_conversion_ztest(t: MarketTables, a: str = "UA", b: str = "PL") -> Da
     counts = listings.groupBy("country").agg(
         F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("deals") > 0, F.lit(1))).alias("x"))
     return two_proportion_ztest(counts, "country", "n", "x", a, b)
+
+
+def user_payments(t: MarketTables) -> DataFrame:
+    """What users paid the marketplace, and when: promotions of their listings and fees of confirmed bookings."""
+    promotions = t.listing_promotions.join(t.listings.select("listing_id", "seller_id"), "listing_id").select(
+        F.col("seller_id").alias("user_id"), F.col("purchased_at").alias("paid_at"), F.col("amount_paid").alias("amount"))
+    fees = t.view_bookings.where(F.col("status") == "confirmed").select("buyer_id", "booked_at", "booking_fee")
+    return promotions.unionAll(fees).where(F.col("paid_at").isNotNull() & F.col("amount").isNotNull())
+
+
+def lifetime_revenue(t: MarketTables) -> DataFrame:
+    """Revenue by weeks since registration, in all and per user, for each country and weekly cohort.
+
+    Every week that had begun by the latest payment has a row, unpaid ones too. Payments
+    before registration or by unknown users don't count. Weeks are ``complete`` once they
+    are over for the whole cohort.
+    """
+    week_micros = 7 * 86_400_000_000
+    cohort = ["country", "cohort_week"]
+    users = t.users.select("user_id", "country", "registered_at",
+                           F.date_trunc("week", "registered_at").cast("date").alias("cohort_week"))
+    # Payments of one user at one moment meet before the join.
+    paid = user_payments(t).groupBy("user_id", "paid_at").agg(F.sum("amount").alias("amount")).join(users, "user_id").where(
+        F.col("paid_at") >= F.col("registered_at"))
+    week = F.floor(elapsed_micros("registered_at", "paid_at") / week_micros).cast("int")
+    per_week = paid.groupBy(*cohort, week.alias("week")).agg(F.sum("amount").alias("paid"), F.max("paid_at").alias("last"))
+
+    begun = F.floor(elapsed_micros(F.col("cohort_week").cast("timestamp_ntz"), F.col("as_of")) / week_micros).cast("int")
+    weeks = users.groupBy(*cohort).agg(F.count(F.lit(1)).alias("users")).join(
+        F.broadcast(per_week.agg(F.max("last").alias("as_of")))).withColumn("begun", begun).where(F.col("begun") >= 0).select(
+        *cohort, "users", "begun", F.explode(F.sequence(F.lit(0), F.col("begun"))).alias("week"))
+    so_far = Window.partitionBy(*cohort).orderBy("week")
+    return weeks.join(per_week, [*cohort, "week"], "left").withColumn("revenue", F.coalesce("paid", F.lit(0)).cast("decimal(20,2)")) \
+        .withColumn("revenue_to_date", F.sum("revenue").over(so_far).cast("decimal(20,2)")).select(
+        *cohort, "week", "users", "revenue", "revenue_to_date", ratio("revenue_to_date", "users").alias("value_per_user"),
+        (F.col("week") + 2 <= F.col("begun")).alias("complete"))
