@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from datetime import timedelta
 
 from pyspark.sql import functions as F
@@ -36,8 +37,8 @@ def test_a_lookup_reads_one_folder_of_the_index(spark, scratch):
     path = scratch + "/index"
     search.write_search_index(spark, frames(spark, listings=[
         _listing(i, f"word{i} common") for i in range(300)]).listings, path)
-    plan = search.find_listings(spark, path, "word7")._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [(shelf" in plan and "PushedFilters: [EqualTo(term,word7)" in plan, plan
+    plan = search.find_listings(spark, path, "word7")._jdf.queryExecution().toString()
+    assert re.search(r"PartitionFilters: \[[^]]*shelf#\d+ = \d+", plan) and "EqualTo(term,word7)" in plan
     assert search.find_listings(spark, path, "common").count() == 300
 
 
