@@ -301,12 +301,12 @@ def _similar_groups(docs: DataFrame, rule: Similarity, block: int) -> DataFrame:
     lists = entries.groupBy("key").agg(F.count(F.lit(1)).alias("n"),
                                        F.bit_xor(F.xxhash64("node")).alias("members")) \
         .where(F.col("n") > 1).groupBy("n", "members").agg(F.min("key").alias("key")).select("key")
-    # Sketches join the few entries of shared lists before hot lists are dealt out in blocks.
-    # The first join is written on its own, or the exchange would not be read twice.
+    # The join is written on its own, or the exchange would not be read twice. Blocks are dealt
+    # before sketches join, so that these move to their blocks at once.
     shared = stored(entries.join(lists, "key"), "sets")
-    members = stored(shared.join(nodes.select("node", "n_shingles", "sketch"), "node"), "sets")
-    groups = connected_components(_links(
-        _in_blocks(members, "key", 4 * block).drop("key"), _by_sketch, rule))
+    members = _in_blocks(shared, "key", 4 * block).drop("key").join(
+        nodes.select("node", "n_shingles", "sketch"), "node")
+    groups = connected_components(_links(members, _by_sketch, rule))
 
     # Blocks are dealt before texts are read, and only texts of a group move, each once.
     one = stored(described.join(groups, "node").groupBy("node", "component").agg(
