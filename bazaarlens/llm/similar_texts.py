@@ -3,12 +3,11 @@
 An exact, size-aware join of sets, without comparing all pairs:
 
 1. Keys. Similar small sets differ by one shingle at most, so they share a subset
-   that lacks at most one: small sets enumerate those subsets, of fixed size.
-   Larger sets would have too many subsets; they are entered in the inverted
-   lists of their rarest shingles. A set needs only as many lists as shingles
-   may be missing, plus one. The boundary lies where leaving out two shingles
-   would be needed, from where subsets cost more than lists.
-2. Candidates. Inverted lists with the same members are scanned once. Parity
+   that lacks at most one: small sets enumerate those subsets. Larger sets are cut
+   by hash into more parts than shingles may differ, so similar ones have some part in
+   common. A part holds several shingles, so unrelated sets hardly ever share one,
+   however large the corpus is.
+2. Candidates. Lists of the sets with a key are scanned once if they have the same members. Parity
    sketches of the sets, which never overstate a difference, rule out members
    that can't be similar; the others form groups that no link leaves.
 3. Links. The groups' texts are read again, and exact overlaps are counted from
@@ -78,60 +77,43 @@ class Similarity:
         cell = (_mixed(shingles) & np.uint64(cells - 1)).astype(np.int64)
         return np.packbits((np.bincount(cell, minlength=cells) & 1).astype(np.uint8)).tobytes()
 
-    def keys(self, shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
-        """Keys of which any two similar sets share at least one."""
-        size, found = len(shingles), []
-        least, most = -(-size * self.percent // 100), size * 100 // self.percent
-        if self.difference(size + least) < 2:
-            mixed = _mixed(shingles)
-            found += [_mixed(np.append(mixed.sum() - mixed, mixed.sum()))]
-        if self.difference(size + most) >= 2:
-            frequent = np.isin(shingles, common)
-            ranked = np.concatenate([shingles[~frequent], shingles[frequent]])
-            found += [ranked[:size - least + 1]]
-        return np.concatenate(found)
+    def _size_class(self, size: int) -> tuple[int, int]:
+        """First sizes of the class before that of ``size``, and of its own. Similar sets are one class apart at most."""
+        before, start = 0, 1
+        while (after := start * 100 // self.percent + 1) <= size:
+            before, start = start, after
+        return before, start
 
+    def keys(self, shingles: np.ndarray) -> np.ndarray:
+        """Keys of which any two similar, unequal sets share at least one.
 
-def _common(batches: Iterator[pa.RecordBatch], rule: Similarity, share: float
-            ) -> Iterator[pa.RecordBatch]:
-    def frequent(sets: list[np.ndarray]) -> pa.RecordBatch:
-        found, times = np.unique(np.concatenate(sets), return_counts=True)
-        kept = times >= max(8, share * len(sets))
-        return pa.record_batch([pa.array(found[kept].view(np.int64)), pa.array(times[kept])],
-                               names=["shingle", "n"])
-
-    # About a million shingles are counted together, however small the batches are.
-    sets, held = [], 0
-    for batch in batches:
-        for text in batch.column("text"):
-            sets.append(rule.shingles(text.as_py()))
-            held += len(sets[-1])
-            if held >= 1_000_000:
-                yield frequent(sets)
-                sets, held = [], 0
-    if sets:
-        yield frequent(sets)
-
-
-def common_shingles(texts: DataFrame, rule: Similarity, share: float = 0.002) -> np.ndarray:
-    """Shingles found in more than a share of all texts.
-
-    Such a shingle has at least that share in some run of texts, so runs
-    report only theirs. Their number is at most the mean set size divided by the
-    share, whatever the size of the corpus. Only the order of lists depends on it.
-    """
-    counts = stored(texts.mapInArrow(partial(_common, rule=rule, share=share), "shingle long, n long"), "sets") \
-        .groupBy("shingle").agg(F.sum("n").alias("n"))
-    rows = texts.count()
-    found = counts.where(F.col("n") >= share * rows).select("shingle").toPandas()["shingle"]
-    return np.sort(found.to_numpy(np.int64).view(np.uint64))
+        Each class of sizes has parts of its own, for its sets and those of the next class.
+        """
+        size, mixed, found = len(shingles), _mixed(shingles), [np.empty(0, np.uint64)]
+        if self.difference(size - (-size * self.percent // 100)) < 2:
+            found.append(_mixed(np.append(mixed.sum() - mixed, mixed.sum())))
+        if self.difference(size + size * 100 // self.percent) < 2:
+            return found[-1]
+        sums = np.append(np.uint64(0), np.cumsum(mixed))
+        for start in self._size_class(size):
+            largest = start * 100 // self.percent
+            most = int(self.difference(largest + largest * 100 // self.percent))
+            parts = most + most // 8 + 2
+            # Shingles are sorted, so those of a part stand together.
+            part = ((shingles >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+            ends = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
+            keys = _mixed(sums[ends[1:]] - sums[ends[:-1]]
+                          + _mixed(np.arange(parts, dtype=np.uint64) + np.uint64(start << 32)))
+            # Empty parts say little. They count only where the others could all differ.
+            filled = np.diff(ends) > 0
+            found.append(keys[filled] if filled.sum() > most else keys)
+        return np.concatenate(found)
 
 
-def _describe(batches: Iterator[pa.RecordBatch], rule: Similarity, common: np.ndarray
-              ) -> Iterator[pa.RecordBatch]:
+def _describe(batches: Iterator[pa.RecordBatch], rule: Similarity) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
         sets = [rule.shingles(t.as_py()) for t in batch.column("text")]
-        keys = [rule.keys(s, common) if len(s) else s for s in sets]
+        keys = [rule.keys(s) if len(s) else s for s in sets]
         yield pa.record_batch([
             batch.column("doc_id"), batch.column("text_key"), pa.array([len(s) for s in sets], pa.int64()),
             pa.array([np.int64(np.uint64(xxh3_64_intdigest(s.tobytes())).view(np.int64)) if len(s) else None
@@ -287,22 +269,21 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, block: in
 def _similar_groups(docs: DataFrame, rule: Similarity, block: int) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"),
                         as_bytes("text").alias("text"))
-    common = common_shingles(texts.select("text"), rule)
     described = stored(texts.mapInArrow(
-        partial(_describe, rule=rule, common=common),
+        partial(_describe, rule=rule),
         "doc_id long, text_key long, n_shingles long, node long, sketch binary, keys array<long>"), "sets")
     nodes = stored(described.where(F.col("node").isNotNull())
-                   .select("node", "n_shingles", "sketch", "keys").dropDuplicates(["node"]), "sets")
+                   .select("node", "n_shingles", "sketch").dropDuplicates(["node"]), "sets")
 
+    # Most keys belong to one set. They are told apart first, so that only shared ones move with their sets.
+    entries = described.where(F.col("node").isNotNull()).select("node", F.explode("keys").alias("key"))
+    several = stored(entries.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most"))
+                     .where("least < most").select("key"), "sets")
+    entries = stored(entries.where(_may_be_in(several, "key")(F.col("key"))).join(several, "key").distinct(), "sets")
     # Lists of equal members, as told by their number and a sum of hashes, count once.
-    # The lists and the join below read one exchange, so both need the same filter.
-    entries = nodes.select("node", F.explode(F.array_distinct("keys")).alias("key")) \
-        .where(F.col("key").isNotNull() & F.col("node").isNotNull()).repartition("key")
-    lists = entries.groupBy("key").agg(F.count(F.lit(1)).alias("n"),
-                                       F.bit_xor(F.xxhash64("node")).alias("members")) \
-        .where(F.col("n") > 1).groupBy("n", "members").agg(F.min("key").alias("key")).select("key")
-    # The join is written on its own, or the exchange would not be read twice. Blocks are dealt
-    # before sketches join, so that these move to their blocks at once.
+    lists = entries.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("node")).alias("members")) \
+        .groupBy("n", "members").agg(F.min("key").alias("key")).select("key")
+    # Blocks are dealt before sketches join, so that these move to their blocks at once.
     shared = stored(entries.join(lists, "key"), "sets")
     members = _in_blocks(shared, "key", 4 * block).drop("key").join(
         nodes.select("node", "n_shingles", "sketch"), "node")

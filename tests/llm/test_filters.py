@@ -13,7 +13,7 @@ from bazaarlens.llm import repeated_spans
 from bazaarlens.llm.decontamination import closest, find_leaks
 from bazaarlens.llm.quality import filter_documents, repeated_words, without_lines
 from bazaarlens.llm.repeated_spans import remove_repeated_spans
-from bazaarlens.llm.similar_texts import similar_groups
+from bazaarlens.llm.similar_texts import Similarity, similar_groups
 
 DOCUMENTS = "doc_id long, text string, source string, kept string, n_words string"
 
@@ -166,3 +166,15 @@ def test_empty_tables_give_empty_results(spark):
     for result in (similar_groups(docs), remove_repeated_spans(docs), filter_documents(docs),
                    find_leaks(docs, spark.createDataFrame([], "item_id long, text string"))):
         assert result.count() == 0
+
+
+def test_unrelated_sets_share_no_keys_however_many_shingles_recur():
+    rule, dice = Similarity(3, 90), np.random.default_rng(4)
+    # Each set takes 200 of 4,000 shingles, so each shingle is in one of twenty sets.
+    pool = np.unique(dice.integers(0, 2**64, 4000, np.uint64))
+    sets = [np.sort(dice.choice(pool, 200, replace=False)) for _ in range(300)]
+    keys = np.concatenate([rule.keys(s) for s in sets])
+    assert len(np.unique(keys)) > 0.99 * len(keys)
+    for s in sets[:100]:
+        near = np.sort(np.append(s[10:], dice.integers(0, 2**64, 10, np.uint64)))
+        assert np.isin(rule.keys(near), rule.keys(s)).any()
