@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bazaarlens.functions.expr import count_if, elapsed_hours, elapsed_micros, pct
 from bazaarlens.operators.stats import exact_median
+from bazaarlens.session import tasks_for
 
 
 def _hour(time: str) -> Column:
@@ -20,9 +21,11 @@ def user_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     within each user's hours, so a very active user is spread over many tasks; only the
     pieces of visits that an hour holds, a few at most, meet per user.
     """
-    once = events.groupBy("event_id").agg(
+    tasks = tasks_for(events)
+    once = events.repartition(tasks, "event_id").groupBy("event_id").agg(
         F.min(F.struct("timestamp", "user_id", "event_type")).alias("e")).select("e.*")
-    moments = once.groupBy("user_id", _hour("timestamp").alias("hour"), "timestamp").agg(
+    hours = once.withColumn("hour", _hour("timestamp")).repartition(tasks, "user_id", "hour")
+    moments = hours.groupBy("user_id", "hour", "timestamp").agg(
         F.count(F.lit(1)).alias("events"), count_if(F.col("event_type") == "search_performed").alias("searches"),
         count_if(F.col("event_type") == "listing_viewed").alias("listing_views"))
 
@@ -38,7 +41,7 @@ def user_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     inside = Window.partitionBy("user_id", "hour").orderBy("timestamp")
     pieces = summed(moments.withColumn("previous", F.lag("timestamp").over(inside)).withColumns({
         "piece": F.sum(begins("previous", "timestamp")).over(inside), "session_start": F.col("timestamp"),
-        "session_end": F.col("timestamp")}), "user_id", "hour", "piece")
+        "session_end": F.col("timestamp")}), "user_id", "hour", "piece").repartition(tasks, "user_id")
     ordered = Window.partitionBy("user_id").orderBy("session_start")
     joined = pieces.withColumn("previous", F.lag("session_end").over(ordered)).withColumn(
         "session", F.sum(begins("previous", "session_start")).over(ordered))

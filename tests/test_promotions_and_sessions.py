@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
+import re
 from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from bazaarlens import jobs
+from bazaarlens import jobs, session
 from bazaarlens.operators import events, likelihood, liquidity, promotions, sessions, stats
 from bazaarlens.sources.extracts import default_use, load_extracts
 
@@ -121,3 +122,10 @@ def test_defaults_fill_only_absent_columns(spark, scratch):
         loaded = load_extracts(spark, paths, "listings", scratch + "/loaded")
         assert {r.listing_id: r.view_count for r in loaded.collect()} == {1: None, 2: 0, 3: 0}
         assert tuple(default_use(loaded, paths, "listings", "view_count").first()) == ("listings", "view_count", 3, 1, 2, 1)
+
+
+def test_visits_of_larger_tables_are_dealt_to_more_tasks(spark, monkeypatch):
+    assert session.tasks_for(spark.range(100_000), most=1_000) == 101
+    monkeypatch.setattr(sessions, "tasks_for", lambda rows: 37)
+    result = sessions.user_sessions(frames(spark).clickstream_events)
+    assert re.search(r"hashpartitioning\(user_id#\w+, 37\)", result._jdf.queryExecution().toString())
