@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from bazaarlens.functions.expr import count_if, elapsed_hours, pct
 from bazaarlens.operators.stats import side_by_side, summary_with_median
+from bazaarlens.session import tasks_for
 from bazaarlens.sources.tables import MarketTables
 
 # Onboarding steps as (flag column, clickstream event type), in funnel order.
@@ -83,21 +84,21 @@ def _earliest_by_type(users: DataFrame, events: DataFrame) -> DataFrame:
 
 def ordered_onboarding_funnel(users: DataFrame, events: DataFrame) -> DataFrame:
     """Funnel that honours order: profile at or after registration, discount at or after it."""
-    types = [e for _, e in ONBOARDING_STEPS]
-    known = (events.where(F.col("event_type").isin(types))
-             .join(users.select("user_id"), "user_id", "left_semi")
-             .select("user_id", "event_type", "timestamp").distinct())
-    reg = known.where(F.col("event_type") == types[0]).groupBy("user_id").agg(
-        F.min("timestamp").alias("r"))
-    prof = (known.where(F.col("event_type") == types[1]).join(reg, "user_id")
-            .where(F.col("timestamp") >= F.col("r"))
-            .groupBy("user_id").agg(F.min("timestamp").alias("p")))
-    disc = (known.where(F.col("event_type") == types[2]).join(prof, "user_id")
-            .where(F.col("timestamp") >= F.col("p"))
-            .groupBy("user_id").agg(F.min("timestamp").alias("d")))
-    per_user = (users.select("user_id", "country")
-                .join(reg, "user_id", "left").join(prof, "user_id", "left")
-                .join(disc, "user_id", "left"))
+    tasks = tasks_for(events)
+
+    def times(step: int, name: str) -> DataFrame:
+        return events.where(F.col("event_type") == ONBOARDING_STEPS[step][1]).select(
+            "user_id", F.col("timestamp").alias(name)).repartition(tasks, "user_id")
+
+    # Each step keeps one row per user with the times found so far.
+    reg = times(0, "r").groupBy("user_id").agg(F.min("r").alias("r"))
+    prof = reg.join(times(1, "p").withColumnRenamed("user_id", "of"), (F.col("user_id") == F.col("of"))
+                    & (F.col("p") >= F.col("r")), "left").groupBy("user_id").agg(
+        F.min("r").alias("r"), F.min("p").alias("p"))
+    disc = prof.join(times(2, "d").withColumnRenamed("user_id", "of"), (F.col("user_id") == F.col("of"))
+                     & (F.col("d") >= F.col("p")), "left").groupBy("user_id").agg(
+        F.min("r").alias("r"), F.min("p").alias("p"), F.min("d").alias("d"))
+    per_user = users.select("user_id", "country").join(disc, "user_id", "left")
     counts = per_user.groupBy("country").agg(
         F.count(F.lit(1)).alias("users"),
         F.count("r").alias("registered"),

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bazaarlens import jobs, session
-from bazaarlens.operators import events, likelihood, liquidity, promotions, sessions, stats
+from bazaarlens.operators import events, funnels, likelihood, liquidity, promotions, sessions, stats
 from bazaarlens.sources.extracts import default_use, load_extracts
 
 from tables import day, frames, money
@@ -129,3 +129,10 @@ def test_visits_of_larger_tables_are_dealt_to_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(sessions, "tasks_for", lambda rows: 37)
     result = sessions.user_sessions(frames(spark).clickstream_events)
     assert re.search(r"hashpartitioning\(user_id#\w+, 37\)", result._jdf.queryExecution().toString())
+
+
+def test_funnels_of_larger_tables_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(funnels, "tasks_for", lambda rows: 37)
+    t = frames(spark)
+    result = funnels.ordered_onboarding_funnel(t.users, t.clickstream_events)
+    assert re.search(r"hashpartitioning\(user_id#\w+, 37\)", result._jdf.queryExecution().toString())
