@@ -63,6 +63,22 @@ def test_alternatives_match_brute_force_where_buyers_own_most_near_listings(spar
     assert sorted(map(tuple, got)) == want and len(want) > 300
 
 
+def test_a_listing_is_searched_in_one_block_and_near_its_borders_alone(spark, monkeypatch):
+    rows, with_neighbours = [], winback._with_neighbours
+
+    def counted(blocks, wanted):
+        found = with_neighbours(blocks, wanted)
+        rows.extend([blocks.count(), found.count(), blocks.select("block").distinct().count()])
+        return found
+    monkeypatch.setattr(winback, "_with_neighbours", counted)
+    listings = [_listing(i, seller=i, price=i) for i in range(2000)]
+    booked = [(i, 10 * i, 5000, None, day(1), "cancelled") for i in range(200)]
+    got = winback.cancelled_booking_alternatives(frames(spark, listings=listings, view_bookings=booked))
+    assert got.count() == 1000
+    in_blocks, searched, blocks = rows
+    assert in_blocks == 2200 and blocks > 1 and searched <= in_blocks + 2 * 12 * blocks
+
+
 def test_last_event_lies_strictly_before_the_booking_however_long(spark):
     at = day(30)
     events = [(1, 5, "app_opened", at - timedelta(days=20)), (2, 5, "listing_viewed", at), (2, 5, "listing_viewed", at),
