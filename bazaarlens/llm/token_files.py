@@ -34,9 +34,11 @@ DOCUMENTS = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens
 SPANS = "doc_id long, start long, n_tokens long, ids_crc32 long"
 #: Words kept with their ids by each Python worker: at most, and after making room.
 #: The first ones stay, since frequent words come early.
-CACHED_WORDS, KEPT_WORDS = 300_000, 150_000
+CACHED_WORDS, KEPT_WORDS = 300_000, 270_000
 #: Marks that may be tokens of their own after a letter.
 MARKS = b".,;:!?"
+#: Stands between words that are encoded together: a control character that texts hardly hold.
+BORDER = b"\x1f"
 #: Shows whether a tokenizer treats words alike alone and in a text, whatever lies between them.
 PROBE = "One two, three  four.\n5 6\tseven; (8) x-y: don't! Why? Why?! é ß 中文 12 345, \r\n end".encode()
 
@@ -61,35 +63,45 @@ def text_encoder(tokenizer_json: str, dtype: str) -> Callable[[bytes], bytes]:
     def encode_whole(text: bytes) -> bytes:
         return encode_all([text])[0]
 
-    by_word = _word_encoder(encode_all)
+    by_word = _word_encoder(encode_all, dtype)
     spaced = any(len(t.content.split()) != 1 or t.lstrip or t.rstrip
                  for t in tokenizer.get_added_tokens_decoder().values())
     return encode_whole if spaced or by_word(PROBE) != encode_whole(PROBE) else by_word
 
 
-def _word_encoder(encode_all: Callable[[list[bytes]], list[bytes]]) -> Callable[[bytes], bytes]:
+def _word_encoder(encode_all: Callable[[list[bytes]], list[bytes]], dtype: str) -> Callable[[bytes], bytes]:
     """Encode a text word by word, each without a mark at its end, and remember the words."""
     known: dict[bytes, bytes] = {}
+    width, border = np.dtype(dtype).itemsize, np.frombuffer(encode_all([BORDER])[0], dtype)
 
     def learn(words: Iterable[bytes]) -> None:
+        """Encode words as one text, which takes less time than one by one, and cut it at the borders."""
         words = list(words)
-        known.update(zip(words, encode_all(words)))
+        ids, = encode_all([(b" " + BORDER + b" ").join(words)])
+        cuts = width * np.flatnonzero(np.isin(np.frombuffer(ids, dtype), border))
+        if len(cuts) == len(words) - 1:
+            starts, ends = [0, *(cuts + width).tolist()], [*cuts.tolist(), len(ids)]
+            known.update((w, ids[start:end]) for w, start, end in zip(words, starts, ends))
+        else:  # a word holds the border's id, or it has several
+            known.update(zip(words, encode_all(words)))
 
     learn(MARKS[i:i + 1] for i in range(len(MARKS)))
 
     def encode(text: bytes) -> bytes:
         words = text.split()
-        new = set(words).difference(known)
+        found = list(map(known.get, words))
+        new = {word for word, ids in zip(words, found) if ids is None}
         if new:
             if len(known) > CACHED_WORDS:
                 for word in list(known)[KEPT_WORDS:]:
                     del known[word]
-                new = set(words).difference(known)
             marked = [w for w in new if w[-1] in MARKS and w[-2:-1].isalpha()]
             plain = new.difference(marked).union(w[:-1] for w in marked).difference(known)
-            learn(plain)
+            if plain:
+                learn(plain)
             known.update((w, known[w[:-1]] + known[w[-1:]]) for w in marked)
-        return b"".join(map(known.__getitem__, words))
+            found = [known[word] if ids is None else ids for word, ids in zip(words, found)]
+        return b"".join(found)
 
     return encode
 

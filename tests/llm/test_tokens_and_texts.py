@@ -16,7 +16,7 @@ from bazaarlens.llm import language, mixing, url_filter
 from bazaarlens.llm.private_data import Surrogates, replace_entities, replace_private_data
 from bazaarlens.llm.token_counts import (SPACE, PieceCounter, document_token_counts, load_vocabulary,
                                            train)
-from bazaarlens.llm.token_files import read_documents, write_sequences
+from bazaarlens.llm.token_files import _word_encoder, read_documents, write_sequences
 from bazaarlens.session import stored
 
 
@@ -95,6 +95,20 @@ def test_token_counts_rest_on_probabilities_of_the_pieces(spark, data_dir):
     assert counted == pytest.approx(sum(len(merges.encode(r.text or "")) for r in docs.collect()), rel=0.05)
 
 
+def test_new_words_of_a_text_are_encoded_in_one_go():
+    given = []
+
+    def letters(texts: list[bytes]) -> list[bytes]:
+        given.extend(texts)
+        return [np.array(list(b"".join(t.split())), "uint16").tobytes() for t in texts]
+    encode = _word_encoder(letters, "uint16")
+    given.clear()
+    # The last text holds the character that separates words while they are encoded.
+    for text, calls in ((b" ".join(b"w%d." % i for i in range(500)), 1), (b"w1. new w2", 2), (b"a\x1fb c \x1f", 6)):
+        assert encode(text) == np.array(list(b"".join(text.split())), "uint16").tobytes()
+        assert len(given) <= calls
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_token_files_give_back_every_document(spark, odd_texts, scratch, name):
     from tokenizers import Tokenizer
