@@ -118,7 +118,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, error_share: float = 0.05,
     """
     rows = docs.select(F.col("doc_id").cast("long"), as_bytes("text").alias("text"))
     schema = "doc_id long, item_id long, edits long"
-    result = docs.sparkSession.createDataFrame([], schema)
+    result = rows.where("false").selectExpr("doc_id", "CAST(NULL AS long) AS item_id", "CAST(NULL AS long) AS edits")
     for block in _blocks(benchmark, error_share, min_chars, block_chars):
         result = result.unionByName(rows.mapInArrow(partial(_search, items=block), schema))
     return result

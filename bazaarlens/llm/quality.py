@@ -122,8 +122,9 @@ def filter_documents(docs: DataFrame, host: str = "source", text: str = "text",
     rows get equal results. Columns with the names of the added ones are replaced.
     """
     names = [field.split()[0] for field in STATISTICS.split(", ")]
-    described = docs.withColumns({"_document": F.xxhash64(host, text),
-                                  "_stats": F.pandas_udf(text_statistics, STATISTICS)(as_bytes(text))}) \
+    # A deterministic function would run once more for a filter on ``kept``, in Python workers of its own.
+    statistics = F.pandas_udf(text_statistics, STATISTICS).asNondeterministic()
+    described = docs.withColumns({"_document": F.xxhash64(host, text), "_stats": statistics(as_bytes(text))}) \
         .withColumns({name: F.col(f"_stats.{name}") for name in names}).drop("_stats")
     lost = frequent_lines(docs, host, text, max_share, min_documents, max_documents, min_line_words) \
         .groupBy(F.col("document").alias("_document")).agg(

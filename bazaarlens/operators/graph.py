@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bazaarlens.functions.expr import normalize_text
-from bazaarlens.session import ensure_checkpoint_dir
+from bazaarlens.session import ensure_checkpoint_dir, tasks_for
 
 
 def _canonical(edges: DataFrame) -> DataFrame:
@@ -48,9 +48,12 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _materialize(edges: DataFrame) -> DataFrame:
-    """Persist, then checkpoint: the round is computed once and its lineage cut."""
+    """Persist, then checkpoint: the round is computed once and its lineage cut.
+
+    Few edges go to few files, however many partitions the joins have.
+    """
     edges.persist(StorageLevel.MEMORY_AND_DISK)
-    return edges.checkpoint()
+    return edges.coalesce(tasks_for(edges)).checkpoint()
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:

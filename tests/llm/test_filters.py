@@ -147,6 +147,14 @@ def test_leaks_are_found_despite_edits(spark):
         assert sorted(map(tuple, rows)) == [(0, 0, 0), (1, 1, 4), (5, 0, 0)]
 
 
+def test_filters_and_leaks_take_one_python_worker_a_task(spark):
+    docs = spark.range(20).selectExpr("id AS doc_id", "'a' AS source", "concat('some words ', id) AS text")
+    kept = filter_documents(docs).where("kept").select("doc_id", "text")._jdf.queryExecution().executedPlan().toString()
+    assert kept.count("ArrowEvalPython") == 1
+    leaks = find_leaks(docs, docs.selectExpr("doc_id AS item_id", "text"))._jdf.queryExecution().executedPlan().toString()
+    assert leaks.count("MapInArrow") == 1 and "ExistingRDD" not in leaks
+
+
 def test_edit_distance_to_the_closest_part():
     rng = random.Random(6)
     for _ in range(300):

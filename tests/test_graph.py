@@ -45,6 +45,13 @@ def test_random_graph_chain_and_hub_match_union_find(spark):
     assert components(spark, edges) == want
 
 
+def test_few_edges_are_kept_in_few_files(spark):
+    cores = spark.sparkContext.defaultParallelism
+    edges = spark.range(100).selectExpr("id + 1 AS hi", "id AS lo").repartition(5 * cores)
+    kept = graph._materialize(edges)
+    assert kept.count() == 100 and kept.rdd.getNumPartitions() <= cores
+
+
 def test_duplicate_groups_link_titles_and_descriptions_transitively(spark):
     # Made-up listings: 1-2 share a title, 2-3 share a long description,
     # 4 and 5 share only a short description, 6 stands alone.
